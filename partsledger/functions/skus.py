@@ -1,74 +1,82 @@
 """Marketplace SKU grammar: ``[version-]brand-part[-Qn]-supplier[-digits]``.
 
 The SKU is split on '-' and tokens are consumed by position, so a repeated
-token never removes the wrong one. Everything is array expressions on the
-JVM side; no Python runs per row.
+token never removes the wrong one. Parsing is integer index arithmetic over
+the token array, done in a few staged projections: each stage names its
+result, so the optimizer does not inline one stage into the next and the
+expression tree stays linear in size. Everything runs on the JVM side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsledger.functions.rules import SKU_VERSIONS
 
+SKU_FIELDS = ("version", "brand", "part", "case_qty", "supplier", "product_ref", "valid")
 
-def _last(arr: Column) -> Column:
-    return F.try_element_at(arr, F.lit(-1))
 
+def with_sku_parts(df: DataFrame, column: str = "sku", prefix: str = "",
+                   versions: tuple[str, ...] = SKU_VERSIONS) -> DataFrame:
+    """Adds version, brand, part, case_qty, supplier, product_ref and valid
+    (each name with ``prefix``) parsed from ``column``.
 
-def _drop_last(arr: Column) -> Column:
-    return F.when(F.size(arr) > 0, F.slice(arr, F.lit(1), F.size(arr) - 1)).otherwise(arr)
-
-
-def sku_parts(sku: Column, versions: tuple[str, ...] = SKU_VERSIONS) -> Column:
-    """A struct (version, brand, part, case_qty, supplier, product_ref, valid) for ``sku``.
-
-    Invalid SKUs (empty brand or part, or a case token that is not a number)
-    get NULL in every field but ``valid``.
+    Invalid SKUs (NULL, empty brand or part, or a case token that is not a
+    number) get NULL in every field and ``valid`` false.
     """
-    tokens = F.split(sku, "-", -1)
-    has_version = F.coalesce(F.try_element_at(tokens, F.lit(1)).isin(list(versions)), F.lit(False))
-    version = F.when(has_version, F.try_element_at(tokens, F.lit(1)))
-    rest1 = F.when(has_version, F.slice(tokens, F.lit(2), F.greatest(F.size(tokens) - 1, F.lit(0)))) \
-        .otherwise(tokens)
-    last1 = _last(rest1)
-    has_ref = F.coalesce(last1.rlike(r"^[0-9]+$"), F.lit(False))
-    product_ref = F.when(has_ref, last1.try_cast("bigint"))
-    rest2 = F.when(has_ref, _drop_last(rest1)).otherwise(rest1)
-    supplier = _last(rest2)
-    rest3 = _drop_last(rest2)
-    last3 = _last(rest3)
-    has_case = F.coalesce(
-        (F.length(last3) <= 4) & (F.substring(last3, 1, 1).isin("q", "Q")), F.lit(False))
-    case_digits = F.substring(last3, 2, 4)
-    case_ok = ~has_case | case_digits.rlike(r"^[0-9]+$")
-    case_qty = F.when(has_case, case_digits.try_cast("int")).otherwise(F.lit(1))
-    rest4 = F.when(has_case, _drop_last(rest3)).otherwise(rest3)
-    two_token_brand = sku.contains("W-R-")
-    brand_len = F.when(two_token_brand, F.lit(2)).otherwise(F.lit(1))
-    brand = F.when(F.size(rest4) >= brand_len,
-                   F.array_join(F.slice(rest4, F.lit(1), brand_len), "-"))
-    part_tokens = F.when(F.size(rest4) > brand_len,
-                         F.slice(rest4, brand_len + 1, F.size(rest4) - brand_len))
-    part = F.array_join(part_tokens, "-")
-    valid = (F.coalesce(brand != "", F.lit(False)) & F.coalesce(part != "", F.lit(False))
-             & F.coalesce(case_ok, F.lit(False)))
-    return F.struct(
-        F.when(valid, version).alias("version"),
-        F.when(valid, brand).alias("brand"),
-        F.when(valid, part).alias("part"),
-        F.when(valid, case_qty).alias("case_qty"),
-        F.when(valid, supplier).alias("supplier"),
-        F.when(valid, product_ref).alias("product_ref"),
-        valid.alias("valid"),
+    tok, n, v, r, c = (f"_sku_{x}" for x in ("tok", "n", "v", "r", "c"))
+    staged = df.withColumn(tok, F.split(F.col(column), "-", -1))
+    staged = staged.withColumn(n, F.coalesce(F.size(tok), F.lit(0)))
+    # Leading version token: 1 when present, else 0.
+    staged = staged.withColumn(
+        v, F.when((F.col(n) >= 1) & F.try_element_at(tok, F.lit(1)).isin(list(versions)), 1).otherwise(0))
+    # All-digit last token after the version: the product reference.
+    staged = staged.withColumn(
+        r, F.when((F.col(n) - F.col(v) >= 1) & F.element_at(tok, F.greatest(F.col(n), F.lit(1))).rlike(r"^[0-9]+$"), 1)
+        .otherwise(0))
+    # Tokens left between version and supplier; the last of them may be the case token.
+    between = F.col(n) - F.col(v) - F.col(r) - 1
+    case_pos = F.col(n) - F.col(r) - 1
+    case_tok = F.when(between >= 1, F.element_at(tok, F.greatest(case_pos, F.lit(1))))
+    staged = staged.withColumn(
+        c, F.when(F.coalesce((F.length(case_tok) <= 4) & F.substring(case_tok, 1, 1).isin("q", "Q"), F.lit(False)), 1)
+        .otherwise(0))
+    case_digits = F.when(F.col(c) == 1, F.substring(case_tok, 2, 4))
+    rest_len = between - F.col(c)
+    brand_len = F.when(F.col(column).contains("W-R-"), 2).otherwise(1)
+    supplier = F.when(F.col(n) - F.col(v) - F.col(r) >= 1,
+                      F.element_at(tok, F.greatest(F.col(n) - F.col(r), F.lit(1))))
+    brand = F.when(rest_len >= brand_len, F.array_join(F.slice(tok, F.col(v) + 1, brand_len), "-"))
+    part = F.when(rest_len > brand_len,
+                  F.array_join(F.slice(tok, F.col(v) + 1 + brand_len, F.greatest(rest_len - brand_len, F.lit(1))), "-"))
+    case_ok = (F.col(c) == 0) | F.coalesce(case_digits.rlike(r"^[0-9]+$"), F.lit(False))
+    staged = staged.select(
+        "*",
+        F.when(F.col(v) == 1, F.element_at(tok, F.lit(1))).alias("_sku_version"),
+        brand.alias("_sku_brand"), part.alias("_sku_part"),
+        F.when(F.col(c) == 1, case_digits.try_cast("int")).otherwise(F.lit(1)).alias("_sku_case"),
+        F.when(F.col(c) == 1, case_ok).otherwise(F.lit(True)).alias("_sku_case_ok"),
+        supplier.alias("_sku_supplier"),
+        F.when(F.col(r) == 1, F.element_at(tok, F.greatest(F.col(n), F.lit(1))).try_cast("bigint")).alias("_sku_ref"),
+    )
+    valid = (F.coalesce(F.col("_sku_brand") != "", F.lit(False)) & F.coalesce(F.col("_sku_part") != "", F.lit(False))
+             & F.col("_sku_case_ok") & F.col("_sku_case").isNotNull())
+    staged = staged.withColumn("_sku_valid", F.coalesce(valid, F.lit(False)))
+    ok = F.col("_sku_valid")
+    out = staged.select(
+        "*",
+        F.when(ok, F.col("_sku_version")).alias(prefix + "version"),
+        F.when(ok, F.col("_sku_brand")).alias(prefix + "brand"),
+        F.when(ok, F.col("_sku_part")).alias(prefix + "part"),
+        F.when(ok, F.col("_sku_case")).cast("int").alias(prefix + "case_qty"),
+        F.when(ok, F.col("_sku_supplier")).alias(prefix + "supplier"),
+        F.when(ok, F.col("_sku_ref")).alias(prefix + "product_ref"),
+        ok.alias(prefix + "valid"),
     )
+    return out.drop(*[x for x in out.columns if x.startswith("_sku_")])
 
 
 def parse_skus(skus: DataFrame, column: str = "sku") -> DataFrame:
     """Adds version, brand, part, case_qty, supplier, product_ref and valid to a table of SKUs."""
-    parsed = sku_parts(F.col(column))
-    return skus.withColumn("_sku", parsed).select(
-        "*", *[F.col(f"_sku.{name}").alias(name) for name in
-               ("version", "brand", "part", "case_qty", "supplier", "product_ref", "valid")]
-    ).drop("_sku")
+    return with_sku_parts(skus, column)

@@ -229,3 +229,11 @@ def historical_unit_cost(lines_with_dates: DataFrame, tables: ErpTables) -> Data
               .otherwise("own_price"))
     return joined.select(
         "line_id", unit_cost.cast("decimal(18,4)").alias("unit_cost"), source.alias("source"))
+
+
+def inventory_valuation(unit_costs: DataFrame) -> DataFrame:
+    """Value of free stock per template: free x unit cost, half-up to cents, for
+    templates with stock and a known cost."""
+    return (unit_costs.where((F.col("free") > 0) & F.col("unit_cost").isNotNull())
+            .select("product_tmpl_id", "free", "unit_cost",
+                    F.round(F.col("free") * F.col("unit_cost"), 2).cast("decimal(28,2)").alias("value")))

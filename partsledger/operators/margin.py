@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from partsledger.functions import rules
 from partsledger.functions.exprs import is_true, not_true
-from partsledger.functions.skus import sku_parts
+from partsledger.functions.skus import with_sku_parts
 from partsledger.operators.costing import historical_unit_cost, stock_unit_cost, variant_templates
 from partsledger.sources.erp import ErpTables
 
@@ -191,9 +191,11 @@ def _goods_aggs(marketplace: Column, cost: Column, ebay_charge: bool) -> list[Co
         charge = F.when(marketplace.isin(list(rules.EBAY_MARKETPLACES)), _dec(rules.EBAY_LINE_CHARGE, 4, 2)) \
             .otherwise(_dec(0, 4, 2))
         line_value = line_value - charge
-    goods = F.sum(F.when(goods_line, line_value))
+    # A goods line that cannot be valued makes the whole goods sum unknown.
+    unknown = F.coalesce(F.bool_or(goods_line & line_value.isNull()), F.lit(False))
+    goods = F.when(~unknown, F.coalesce(F.sum(F.when(goods_line, line_value)), F.lit(0)))
     gross = F.sum(F.when(F.col("is_delivery") == F.lit(False), F.col("price_total")))
-    return [F.coalesce(goods, F.lit(0)).alias("goods"), F.coalesce(gross, F.lit(0)).alias("gross"),
+    return [goods.alias("goods"), F.coalesce(gross, F.lit(0)).alias("gross"),
             F.first(marketplace).alias("marketplace"), F.first("paid").alias("paid"),
             F.first("date_order").alias("date_order")]
 
@@ -218,10 +220,9 @@ def warehouse_costed_lines(tables: ErpTables, denylist: tuple[int, ...] = ()) ->
     costs = stock_unit_cost(tables.product_template, tables.stock_move, tables.purchase_order_line)
     variant_cost = variant_templates(tables.product_template).join(costs, "product_tmpl_id", "left") \
         .select("product_id", "product_tmpl_id", "unit_cost")
-    sku = sku_parts(F.col("x_order_sku"))
-    return (lines.join(variant_cost, "product_id", "left")
-            .withColumn("case_qty", sku.case_qty)
-            .withColumn("sku_valid", F.coalesce(sku.valid, F.lit(False))))
+    costed = lines.join(variant_cost, "product_id", "left")
+    parsed = with_sku_parts(costed, "x_order_sku", prefix="sku_")
+    return parsed.select(*costed.columns, F.col("sku_case_qty").alias("case_qty"), F.col("sku_valid"))
 
 
 def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
@@ -229,7 +230,7 @@ def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Dat
     mk = F.col("marketplace")
     fee = F.col("fba_fee")
     us_term = F.when(fee == 0, F.lit(0)).otherwise(
-        F.round(fee * _trunc_qty(F.col("product_uom_qty")) / F.col("case_qty"), 2))
+        F.round(F.try_divide(fee * _trunc_qty(F.col("product_uom_qty")), F.col("case_qty")), 2))
     first_line = F.min_by(F.struct(F.col("product_uom_qty").alias("q"), F.col("case_qty").alias("c")), "line_id")
     summary = lines.groupBy("order_id").agg(
         *_route_flags(lines), *_delivery_aggs(),
@@ -239,14 +240,15 @@ def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Dat
         first_line.alias("first"),
         F.bool_or(F.col("product_tmpl_id").isNull()).alias("no_product"),
         F.bool_or(F.col("product_tmpl_id").isNotNull() & F.col("unit_cost").isNull()).alias("no_unit_cost"),
-        F.bool_or((fee != 0) & ~F.col("sku_valid")).alias("bad_case"),
+        F.bool_or((fee != 0) & (~F.col("sku_valid") | (F.col("case_qty") == 0))).alias("bad_case"),
     )
     # Canadian FBA orders charge every fee line at the first line's quantity per case.
     ca_lines = lines.where(mk.isin(list(rules.FBA_CA_MARKETPLACES)) & (fee != 0)).select("order_id", "fba_fee")
     first = summary.where(F.col("marketplace").isin(list(rules.FBA_CA_MARKETPLACES))) \
         .select("order_id", F.col("first.q").alias("q1"), F.col("first.c").alias("c1"))
     factor = _dec(rules.CAD_FACTOR, 17, 16)
-    ca_term = F.round(F.col("fba_fee") * factor * _trunc_qty(F.col("q1")) / F.col("c1").cast("decimal(5,0)"), 2)
+    ca_term = F.round(F.try_divide(F.col("fba_fee") * factor * _trunc_qty(F.col("q1")),
+                                   F.col("c1").cast("decimal(10,0)")), 2)
     ca = ca_lines.join(first, "order_id").groupBy("order_id").agg(F.sum(ca_term).alias("ca_fba"))
     return summary.join(ca, "order_id", "left")
 

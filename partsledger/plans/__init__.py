@@ -1,0 +1,22 @@
+"""Runnable jobs: each function takes a session and an ERP snapshot folder and
+returns the job's result as a lazy DataFrame.
+
+Some jobs have an independent SQL statement of their result, kept as
+``<job>.sql`` beside these modules (DuckDB dialect, tables registered as views
+under their own names). The test suite runs both and compares them.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql(name: str) -> str:
+    """The SQL statement of job ``name``'s result."""
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
