@@ -2,14 +2,12 @@
 
 The SKU is split on '-' and tokens are consumed by position, so a repeated
 token never removes the wrong one. Parsing is integer index arithmetic over
-the token array, done in a few staged projections: each stage names its
-result, so the optimizer does not inline one stage into the next and the
-expression tree stays linear in size. Everything runs on the JVM side.
+the token array. Everything runs on the JVM side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partsledger.functions.rules import SKU_VERSIONS
@@ -17,6 +15,66 @@ from partsledger.functions.rules import SKU_VERSIONS
 SKU_FIELDS = ("version", "brand", "part", "case_qty", "supplier", "product_ref", "valid")
 
 
+def sku_struct(sku: Column, versions: tuple[str, ...] = SKU_VERSIONS) -> Column:
+    """A struct of the SKU's fields (see :data:`SKU_FIELDS`).
+
+    Each stage is a ``transform`` over a one-element array, so its result is a
+    lambda variable that later stages read instead of recomputing: the
+    expression tree stays linear and every stage runs once per row.
+    """
+    def stage(prev: Column, build) -> Column:
+        return F.transform(prev, build)
+
+    digits = r"^[0-9]+$"
+    s0 = F.array(F.split(sku, "-", -1))
+    s1 = stage(s0, lambda tok: F.struct(
+        tok.alias("tok"), F.coalesce(F.size(tok), F.lit(0)).alias("n"),
+        F.when(F.try_element_at(tok, F.lit(1)).isin(list(versions)), 1).otherwise(0).alias("v")))
+    s2 = stage(s1, lambda x: F.struct(
+        x["tok"].alias("tok"), x["n"].alias("n"), x["v"].alias("v"),
+        F.when((x["n"] - x["v"] >= 1)
+               & F.coalesce(F.try_element_at(x["tok"], F.greatest(x["n"], F.lit(1))).rlike(digits), F.lit(False)), 1)
+        .otherwise(0).alias("r")))
+    s3 = stage(s2, lambda x: F.struct(
+        x["tok"].alias("tok"), x["n"].alias("n"), x["v"].alias("v"), x["r"].alias("r"),
+        F.when(x["n"] - x["v"] - x["r"] >= 2,
+               F.try_element_at(x["tok"], F.greatest(x["n"] - x["r"] - 1, F.lit(1)))).alias("ct")))
+    s4 = stage(s3, lambda x: F.struct(
+        x["tok"].alias("tok"), x["n"].alias("n"), x["v"].alias("v"), x["r"].alias("r"), x["ct"].alias("ct"),
+        F.when(F.coalesce((F.length(x["ct"]) <= 4) & F.substring(x["ct"], 1, 1).isin("q", "Q"), F.lit(False)), 1)
+        .otherwise(0).alias("c")))
+
+    def fields(x: Column) -> Column:
+        rest_len = x["n"] - x["v"] - x["r"] - 1 - x["c"]
+        brand_len = F.when(sku.contains("W-R-"), 2).otherwise(1)
+        case_digits = F.substring(x["ct"], 2, 4)
+        case_ok = (x["c"] == 0) | F.coalesce(case_digits.rlike(digits), F.lit(False))
+        case_qty = F.when(x["c"] == 1, case_digits.try_cast("int")).otherwise(F.lit(1))
+        brand = F.when(rest_len >= brand_len, F.array_join(F.slice(x["tok"], x["v"] + 1, brand_len), "-"))
+        part = F.when(rest_len > brand_len, F.array_join(
+            F.slice(x["tok"], x["v"] + 1 + brand_len, F.greatest(rest_len - brand_len, F.lit(1))), "-"))
+        supplier = F.when(x["n"] - x["v"] - x["r"] >= 1,
+                          F.try_element_at(x["tok"], F.greatest(x["n"] - x["r"], F.lit(1))))
+        ref = F.when(x["r"] == 1, F.try_element_at(x["tok"], F.greatest(x["n"], F.lit(1))).try_cast("bigint"))
+        version = F.when(x["v"] == 1, F.try_element_at(x["tok"], F.lit(1)))
+        return F.struct(version.alias("version"), brand.alias("brand"), part.alias("part"),
+                        case_qty.alias("case_qty"), case_ok.alias("case_ok"), supplier.alias("supplier"),
+                        ref.alias("product_ref"))
+
+    s5 = stage(s4, fields)
+
+    def checked(x: Column) -> Column:
+        valid = F.coalesce((x["brand"] != "") & (x["part"] != "") & x["case_ok"] & x["case_qty"].isNotNull(),
+                           F.lit(False))
+        return F.struct(*[F.when(valid, x[f]).alias(f) for f in SKU_FIELDS if f != "valid"], valid.alias("valid"))
+
+    parsed = F.try_element_at(stage(s5, checked), F.lit(1))
+    return F.when(sku.isNotNull(), parsed).otherwise(F.struct(
+        *[F.lit(None).cast(t).alias(f) for f, t in zip(SKU_FIELDS[:-1], ("string", "string", "string", "int",
+                                                                          "string", "bigint"))],
+        F.lit(False).alias("valid")))
+
+
 def with_sku_parts(df: DataFrame, column: str = "sku", prefix: str = "",
                    versions: tuple[str, ...] = SKU_VERSIONS) -> DataFrame:
     """Adds version, brand, part, case_qty, supplier, product_ref and valid
@@ -25,56 +83,9 @@ def with_sku_parts(df: DataFrame, column: str = "sku", prefix: str = "",
     Invalid SKUs (NULL, empty brand or part, or a case token that is not a
     number) get NULL in every field and ``valid`` false.
     """
-    tok, n, v, r, c = (f"_sku_{x}" for x in ("tok", "n", "v", "r", "c"))
-    staged = df.withColumn(tok, F.split(F.col(column), "-", -1))
-    staged = staged.withColumn(n, F.coalesce(F.size(tok), F.lit(0)))
-    # Leading version token: 1 when present, else 0.
-    staged = staged.withColumn(
-        v, F.when((F.col(n) >= 1) & F.try_element_at(tok, F.lit(1)).isin(list(versions)), 1).otherwise(0))
-    # All-digit last token after the version: the product reference.
-    staged = staged.withColumn(
-        r, F.when((F.col(n) - F.col(v) >= 1) & F.element_at(tok, F.greatest(F.col(n), F.lit(1))).rlike(r"^[0-9]+$"), 1)
-        .otherwise(0))
-    # Tokens left between version and supplier; the last of them may be the case token.
-    between = F.col(n) - F.col(v) - F.col(r) - 1
-    case_pos = F.col(n) - F.col(r) - 1
-    case_tok = F.when(between >= 1, F.element_at(tok, F.greatest(case_pos, F.lit(1))))
-    staged = staged.withColumn(
-        c, F.when(F.coalesce((F.length(case_tok) <= 4) & F.substring(case_tok, 1, 1).isin("q", "Q"), F.lit(False)), 1)
-        .otherwise(0))
-    case_digits = F.when(F.col(c) == 1, F.substring(case_tok, 2, 4))
-    rest_len = between - F.col(c)
-    brand_len = F.when(F.col(column).contains("W-R-"), 2).otherwise(1)
-    supplier = F.when(F.col(n) - F.col(v) - F.col(r) >= 1,
-                      F.element_at(tok, F.greatest(F.col(n) - F.col(r), F.lit(1))))
-    brand = F.when(rest_len >= brand_len, F.array_join(F.slice(tok, F.col(v) + 1, brand_len), "-"))
-    part = F.when(rest_len > brand_len,
-                  F.array_join(F.slice(tok, F.col(v) + 1 + brand_len, F.greatest(rest_len - brand_len, F.lit(1))), "-"))
-    case_ok = (F.col(c) == 0) | F.coalesce(case_digits.rlike(r"^[0-9]+$"), F.lit(False))
-    staged = staged.select(
-        "*",
-        F.when(F.col(v) == 1, F.element_at(tok, F.lit(1))).alias("_sku_version"),
-        brand.alias("_sku_brand"), part.alias("_sku_part"),
-        F.when(F.col(c) == 1, case_digits.try_cast("int")).otherwise(F.lit(1)).alias("_sku_case"),
-        F.when(F.col(c) == 1, case_ok).otherwise(F.lit(True)).alias("_sku_case_ok"),
-        supplier.alias("_sku_supplier"),
-        F.when(F.col(r) == 1, F.element_at(tok, F.greatest(F.col(n), F.lit(1))).try_cast("bigint")).alias("_sku_ref"),
-    )
-    valid = (F.coalesce(F.col("_sku_brand") != "", F.lit(False)) & F.coalesce(F.col("_sku_part") != "", F.lit(False))
-             & F.col("_sku_case_ok") & F.col("_sku_case").isNotNull())
-    staged = staged.withColumn("_sku_valid", F.coalesce(valid, F.lit(False)))
-    ok = F.col("_sku_valid")
-    out = staged.select(
-        "*",
-        F.when(ok, F.col("_sku_version")).alias(prefix + "version"),
-        F.when(ok, F.col("_sku_brand")).alias(prefix + "brand"),
-        F.when(ok, F.col("_sku_part")).alias(prefix + "part"),
-        F.when(ok, F.col("_sku_case")).cast("int").alias(prefix + "case_qty"),
-        F.when(ok, F.col("_sku_supplier")).alias(prefix + "supplier"),
-        F.when(ok, F.col("_sku_ref")).alias(prefix + "product_ref"),
-        ok.alias(prefix + "valid"),
-    )
-    return out.drop(*[x for x in out.columns if x.startswith("_sku_")])
+    parsed = df.withColumn("_sku", sku_struct(F.col(column), versions))
+    out = parsed.select("*", *[F.col("_sku")[f].alias(prefix + f) for f in SKU_FIELDS])
+    return out.drop("_sku")
 
 
 def parse_skus(skus: DataFrame, column: str = "sku") -> DataFrame:
