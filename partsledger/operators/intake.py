@@ -446,3 +446,13 @@ def match_listings(templates: DataFrame, listings: DataFrame, block: int = 8) ->
     # An empty code names no product, so it is given no listing.
     all_codes = templates.where(F.col("default_code").isNotNull()).select(F.col("id").alias("product_tmpl_id"))
     return all_codes.join(matches, "product_tmpl_id", "left")
+
+
+def union_channels(feeds: dict[str, DataFrame]) -> DataFrame:
+    """One intake table from several channel feeds, each row tagged with its
+    channel; columns a feed lacks are NULL."""
+    tagged = [df.withColumn("channel", F.lit(name)) for name, df in feeds.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
