@@ -30,11 +30,9 @@ def data_dir(scale: str) -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="partsledger-tests-")
     session = build_session("local[8]", app_name="partsledger-tests", shuffle_partitions=8,
-                            extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
+                            extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 

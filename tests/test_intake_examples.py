@@ -53,7 +53,7 @@ STATES = [dict(id=1, name="Alabama", code="AL", country_id=233), dict(id=2, name
 
 
 @pytest.fixture(scope="module")
-def run(spark, tmp_path_factory):
+def run(spark):
     templates = [dict(id=1, default_code="ACM-12", name="a", active=True, type="product", product_variant_ids=[11],
                       x_sub_part_numbers=["ACM-12B"], x_part_number="12", weight=D(2), x_chemical=True,
                       purchased_product_qty=D(0), weight_uom_name="lb", write_date=T0),
@@ -97,9 +97,6 @@ def run(spark, tmp_path_factory):
     t = snapshot(spark, product_template=templates, stock_quant=quants, res_country_state=STATES,
                  sale_order=orders)
     t = t.replace(order_feed=frame(spark, "order_feed", feed))
-    tmp = str(tmp_path_factory.mktemp("ckpt"))
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tmp)
     return intake.intake(t.order_feed, t, as_of="2024-06-01 00:00:00")
 
 
