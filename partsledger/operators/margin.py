@@ -226,31 +226,71 @@ def warehouse_costed_lines(tables: ErpTables, denylist: tuple[int, ...] = ()) ->
 
 
 def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
+    """One row per pending order with everything the warehouse margin needs,
+    from a single pass over its lines.
+
+    Lines are first aggregated per (order, FBA fee), then per order. The
+    Canadian FBA charge rounds each line's fee at the order's first-line
+    quantity per case, which is only known per order; since it depends on the
+    line only through its fee, the per-order step keeps the distinct fees with
+    their line counts (at most one entry per fee value of the order) and
+    applies the rounding once per fee.
+    """
     lines = warehouse_costed_lines(tables, denylist)
     mk = F.col("marketplace")
     fee = F.col("fba_fee")
+    route6 = F.coalesce(F.col("route_id") == rules.DROPSHIP_ROUTE, F.lit(False))
+    special = F.coalesce(F.col("price_unit") == rules.SPECIAL_PRICE, F.lit(False))
+    stored_cost = F.coalesce(F.col("x_unit_cost_stock") > 0, F.lit(False))
+    is_estimate, amount = _estimated_amount()
+    delivery_line = is_true(F.col("is_delivery"))
+    goods_line = not_true(F.col("is_delivery"))
+    charge = F.when(mk.isin(list(rules.EBAY_MARKETPLACES)), _dec(rules.EBAY_LINE_CHARGE, 4, 2)).otherwise(_dec(0, 4, 2))
+    line_value = F.col("net") - F.col("unit_cost") * F.col("product_uom_qty") - charge
     us_term = F.when(fee == 0, F.lit(0)).otherwise(
         F.round(F.try_divide(fee * _trunc_qty(F.col("product_uom_qty")), F.col("case_qty")), 2))
-    first_line = F.min_by(F.struct(F.col("product_uom_qty").alias("q"), F.col("case_qty").alias("c")), "line_id")
-    summary = lines.groupBy("order_id").agg(
-        *_route_flags(lines), *_delivery_aggs(),
-        *_goods_aggs(mk, F.col("unit_cost"), ebay_charge=True),
+    first = F.struct(F.col("line_id"), F.col("product_uom_qty").alias("q"), F.col("case_qty").alias("c"))
+    per_fee = lines.groupBy("order_id", "fba_fee").agg(
+        F.bool_or(route6 | special).alias("not_warehouse"),
+        F.bool_or(route6 | (special & stored_cost)).alias("is_dropship"),
+        F.bool_or(delivery_line & is_estimate & amount.isNull()).alias("bad_parse"),
+        F.sum(F.when(delivery_line, amount)).alias("delivery"),
+        F.bool_or(goods_line & line_value.isNull()).alias("goods_unknown"),
+        F.sum(F.when(goods_line, line_value)).alias("goods"),
+        F.sum(F.when(F.col("is_delivery") == F.lit(False), F.col("price_total"))).alias("gross"),
         F.sum(us_term).alias("us_fba"),
-        F.bool_or(fee == 0).alias("zero_fee"),
-        first_line.alias("first"),
+        F.count("*").alias("n"),
+        F.min_by(first, F.col("line_id")).alias("first"),
         F.bool_or(F.col("product_tmpl_id").isNull()).alias("no_product"),
         F.bool_or(F.col("product_tmpl_id").isNotNull() & F.col("unit_cost").isNull()).alias("no_unit_cost"),
         F.bool_or((fee != 0) & (~F.col("sku_valid") | (F.col("case_qty") == 0))).alias("bad_case"),
-    )
-    # Canadian FBA orders charge every fee line at the first line's quantity per case.
-    ca_lines = lines.where(mk.isin(list(rules.FBA_CA_MARKETPLACES)) & (fee != 0)).select("order_id", "fba_fee")
-    first = summary.where(F.col("marketplace").isin(list(rules.FBA_CA_MARKETPLACES))) \
-        .select("order_id", F.col("first.q").alias("q1"), F.col("first.c").alias("c1"))
+        F.max(mk).alias("marketplace"), F.max("paid").alias("paid"), F.max("date_order").alias("date_order"))
+    summary = per_fee.groupBy("order_id").agg(
+        F.bool_or("not_warehouse").alias("not_warehouse"), F.bool_or("is_dropship").alias("is_dropship"),
+        F.bool_or("bad_parse").alias("bad_parse"), F.sum("delivery").alias("delivery"),
+        F.bool_or("goods_unknown").alias("goods_unknown"), F.sum("goods").alias("goods"),
+        F.sum("gross").alias("gross"), F.sum("us_fba").alias("us_fba"),
+        F.bool_or(F.col("fba_fee") == 0).alias("zero_fee"),
+        F.min_by("first", F.col("first.line_id")).alias("first"),
+        F.collect_list(F.when(F.col("fba_fee") != 0, F.struct("fba_fee", "n"))).alias("fees"),
+        F.bool_or("no_product").alias("no_product"), F.bool_or("no_unit_cost").alias("no_unit_cost"),
+        F.bool_or("bad_case").alias("bad_case"),
+        F.max("marketplace").alias("marketplace"), F.max("paid").alias("paid"),
+        F.max("date_order").alias("date_order"))
     factor = _dec(rules.CAD_FACTOR, 17, 16)
-    ca_term = F.round(F.try_divide(F.col("fba_fee") * factor * _trunc_qty(F.col("q1")),
-                                   F.col("c1").cast("decimal(10,0)")), 2)
-    ca = ca_lines.join(first, "order_id").groupBy("order_id").agg(F.sum(ca_term).alias("ca_fba"))
-    return summary.join(ca, "order_id", "left")
+    q1, c1 = _trunc_qty(F.col("first.q")), F.col("first.c").cast("decimal(10,0)")
+    ca_total = F.aggregate(
+        "fees", F.lit(0).cast("decimal(38,2)"),
+        lambda acc, x: acc + (F.round(F.try_divide(x["fba_fee"] * factor * q1, c1), 2) * x["n"]).cast("decimal(38,2)"))
+    return summary.select(
+        "order_id", "not_warehouse", "is_dropship", "marketplace", "paid", "date_order", "zero_fee", "no_product",
+        "no_unit_cost", "bad_case", "us_fba", "first",
+        F.col("gross").alias("gross_raw"),
+        F.when(~F.col("bad_parse"), F.coalesce(F.col("delivery"), F.lit(0))).cast("decimal(18,2)").alias("delivery"),
+        (~F.col("bad_parse")).alias("parse_ok"),
+        F.when(~F.col("goods_unknown"), F.coalesce(F.col("goods"), F.lit(0))).alias("goods"),
+        F.when(F.col("marketplace").isin(list(rules.FBA_CA_MARKETPLACES)), ca_total).alias("ca_fba"),
+    ).withColumn("gross", F.coalesce(F.col("gross_raw"), F.lit(0))).drop("gross_raw")
 
 
 def _warehouse_priced(summary: DataFrame) -> DataFrame:
