@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from partsledger.functions import rules
 from partsledger.functions.exprs import blank_to_null, feed_timestamp, first_variant, is_true
-from partsledger.functions.skus import with_sku_parts
+from partsledger.functions.skus import SKU_FIELDS, sku_struct, with_sku_parts
 from partsledger.operators.costing import free_stock
 from partsledger.sources.erp import ErpTables
 
@@ -61,12 +61,24 @@ def feed_latest_revision(feed: DataFrame) -> DataFrame:
 
 def feed_items(docs: DataFrame) -> DataFrame:
     """One row per item of each document, by 0-based position, with the parsed SKU."""
+    if "parsed_items" in docs.columns:
+        return docs.select("orderId", F.inline("parsed_items"))
     items = docs.select("orderId", F.posexplode("items").alias("item_index", "item"))
     flat = items.select("orderId", F.col("item_index").cast("int"), "item.lineItemKey", "item.sku", "item.name",
                         "item.quantity", "item.unitPrice")
     return with_sku_parts(flat, "sku")
 
 
+def with_parsed_items(docs: DataFrame) -> DataFrame:
+    """Adds ``parsed_items``: each item with its 0-based position and parsed SKU."""
+    def parse(item: Column, i: Column) -> Column:
+        sku = sku_struct(item["sku"])
+        return F.struct(i.cast("int").alias("item_index"), item["lineItemKey"].alias("lineItemKey"),
+                        item["sku"].alias("sku"), item["name"].alias("name"), item["quantity"].alias("quantity"),
+                        item["unitPrice"].alias("unitPrice"), *[sku[f].alias(f) for f in SKU_FIELDS])
+    return docs.withColumn("parsed_items", F.transform(F.coalesce("items", F.array()), parse))
+
+
 def candidate_documents(feed: DataFrame, stores: tuple[int, ...] = rules.FEED_STORES,
                         denylist: tuple[str, ...] = ()) -> DataFrame:
     """Latest revisions awaiting shipment in the given stores, with an email,
@@ -346,20 +358,22 @@ def intake(feed: DataFrame, tables: ErpTables, stores: tuple[int, ...] = rules.F
            as_of: str | None = None, cut_lineage: bool = True) -> IntakeFrames:
     """Plans a whole intake run over ``feed`` against the ERP snapshot.
 
-    The candidate documents and their parsed items feed every later step;
-    with ``cut_lineage`` they are checkpointed once (to the folder named by
+    The candidate documents (with their items' SKUs parsed), the supported
+    orders' documents and their resolved items feed every later step; with
+    ``cut_lineage`` each is checkpointed once (to the folder named by
     ``spark.checkpoint.dir``) instead of being re-derived by each step.
     """
-    cand_docs = _materialize(candidate_documents(feed, stores, denylist), cut_lineage)
-    cand_items = _materialize(feed_items(cand_docs.select("orderId", "items")), cut_lineage)
+    cand_docs = _materialize(with_parsed_items(candidate_documents(feed, stores, denylist)), cut_lineage)
+    cand_items = feed_items(cand_docs.select("orderId", "parsed_items"))
     eligible = eligible_from(cand_docs, cand_items, suppliers)
     new = new_orders(eligible, tables.sale_order)
     new_docs = cand_docs.join(new.select("orderId"), "orderId", "left_semi")
     new_items = cand_items.join(new.select("orderId"), "orderId", "left_semi")
-    supported = _materialize(supported_orders(new, new_docs, new_items), cut_lineage)
-    docs = new_docs.join(supported, "orderId", "left_semi")
-    resolved_all = _materialize(
-        resolve_items(new_items.join(supported, "orderId", "left_semi"), tables.product_template), cut_lineage)
+    docs = _materialize(new_docs.join(supported_orders(new, new_docs, new_items), "orderId", "left_semi"),
+                        cut_lineage)
+    supported = docs.select("orderId")
+    resolved_all = _materialize(resolve_items(feed_items(docs.select("orderId", "parsed_items")),
+                                              tables.product_template), cut_lineage)
 
     ambiguous = resolved_all.where(F.col("ambiguous")).select("orderId").distinct()
     resolved = resolved_all.join(ambiguous, "orderId", "left_anti")
