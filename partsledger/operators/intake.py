@@ -435,28 +435,36 @@ def match_listings(templates: DataFrame, listings: DataFrame, block: int = 8) ->
     """Listings whose SKU contains a template's code anywhere (case-sensitive).
 
     A bare substring test would compare every template with every listing.
-    Instead each listing SKU is exploded into its distinct substrings of
-    length k, and each code is keyed by its first k characters, k being the
-    shortest code length (capped at ``block``): a listing containing the code
-    must contain its first k characters, so the equi-join on that key finds
-    every match, and ``contains`` then confirms it.
+    Instead each code is keyed by its first k characters, k = min(length,
+    ``block``), and each listing SKU is exploded into its distinct substrings
+    of every key length in use (at most ``block`` lengths). A listing that
+    contains a code contains that code's key, so the equi-join on (k, key)
+    finds every match, and ``contains`` then confirms it. Keys are as long as
+    the codes allow, so a short code does not make every code's key short.
     """
-    codes = templates.where(F.col("default_code").isNotNull() & (F.length("default_code") > 0)) \
-        .select(F.col("id").alias("product_tmpl_id"), "default_code")
-    k = codes.agg(F.min(F.length("default_code"))).first()[0]
-    if k is None:
-        matches = codes.limit(0).select("product_tmpl_id", F.lit(None).cast("bigint").alias("listing_id"),
-                                        F.lit(None).cast("string").alias("listing_sku"))
-    else:
-        k = min(int(k), block)
-        grams = listings.select(F.col("id").alias("listing_id"), F.col("x_name").alias("listing_sku"),
-                                F.explode(F.array_distinct(F.transform(
-                                    F.sequence(F.lit(1), F.greatest(F.length("x_name") - k + 1, F.lit(1))),
-                                    lambda i: F.substring("x_name", i, k)))).alias("gram"))
-        keyed = codes.withColumn("gram", F.substring("default_code", 1, k))
-        matches = (keyed.join(grams, "gram")
+    codes = (templates.where(F.col("default_code").isNotNull() & (F.length("default_code") > 0))
+             .select(F.col("id").alias("product_tmpl_id"), "default_code")
+             .withColumn("k", F.least(F.length("default_code"), F.lit(block))))
+    # The distinct key lengths: at most ``block`` small numbers.
+    lengths = sorted(r[0] for r in codes.select("k").distinct().collect())
+    if lengths:
+        keyed = codes.withColumn("gram", F.substring("default_code", 1, F.col("k")))
+        sku = F.col("x_name")
+
+        def grams_of(k: int) -> Column:
+            return F.transform(F.sequence(F.lit(1), F.greatest(F.length(sku) - k + 1, F.lit(1))),
+                               lambda i: F.struct(F.lit(k).alias("k"), F.substring(sku, i, k).alias("gram")))
+
+        grams = F.flatten(F.array(*[grams_of(k) for k in lengths]))
+        exploded = (listings.select(F.col("id").alias("listing_id"), F.col("x_name").alias("listing_sku"),
+                                    F.explode(F.array_distinct(grams)).alias("g"))
+                    .select("listing_id", "listing_sku", "g.k", "g.gram"))
+        matches = (keyed.join(exploded, ["k", "gram"])
                    .where(F.col("listing_sku").contains(F.col("default_code")))
                    .select("product_tmpl_id", "listing_id", "listing_sku"))
+    else:
+        matches = codes.select("product_tmpl_id", F.lit(None).cast("bigint").alias("listing_id"),
+                               F.lit(None).cast("string").alias("listing_sku")).limit(0)
     # An empty code names no product, so it is given no listing.
     all_codes = templates.where(F.col("default_code").isNotNull()).select(F.col("id").alias("product_tmpl_id"))
     return all_codes.join(matches, "product_tmpl_id", "left")
