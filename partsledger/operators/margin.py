@@ -359,9 +359,17 @@ def margin_quarantine(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Data
     return wh.unionByName(ds).where(F.size("reasons") > 0)
 
 
-def historical_margin(tables: ErpTables) -> DataFrame:
-    """Margin of every pending order with lines at the purchase price in force on its date."""
+def historical_margin(tables: ErpTables, materialize: bool = True) -> DataFrame:
+    """Margin of every pending order with lines at the purchase price in force on its date.
+
+    The pending lines feed both the as-of price lookup (by product and date)
+    and the margin itself; with ``materialize`` they are checkpointed once (to
+    the folder named by ``spark.checkpoint.dir``), so the order lines are read
+    once. Pending lines are the unpriced backlog, a small part of all lines.
+    """
     lines = with_commission(pending_lines(tables), tables.x_marketplace_sku, "historical")
+    if materialize:
+        lines = lines.checkpoint(eager=True)
     costs = historical_unit_cost(
         lines.select("line_id", "product_id", "date_order", F.col("price_unit").alias("own_price")), tables)
     costed = lines.join(costs, "line_id", "left")

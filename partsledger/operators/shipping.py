@@ -163,29 +163,40 @@ def cheapest_rate(candidates: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def shipping_decision(tables: ErpTables) -> DataFrame:
-    """Per candidate order: no_rate, big_shipping, two_parcels or confirm."""
+    """Per candidate order: no_rate, big_shipping, two_parcels or confirm.
+
+    One pass over the candidates: each (order, service) meets its quotes
+    (reduced to the cheapest positive one and the lowest-id one per service),
+    then each order gathers its candidate services, at most two by the rule
+    table, and decides from that small array.
+    """
     cands = shipping_candidates(tables)
-    rate = cheapest_rate(cands, tables.delivery_prices)
+    quotes = tables.delivery_prices.select(F.col("sale_id").alias("order_id"), "delivery_name", "id",
+                                           "delivery_price", "half_price")
+    per_service = quotes.groupBy("order_id", "delivery_name").agg(
+        F.min_by(F.struct(F.col("id").alias("quote_id"), F.col("delivery_price").alias("price")),
+                 F.when(F.col("delivery_price") > 0, F.struct("delivery_price", "id"))).alias("best"),
+        F.min_by("half_price", "id").alias("half_price"))
+    options = cands.join(per_service, ["order_id", "delivery_name"], "left").select(
+        "order_id", F.struct("rank", "delivery_name", F.col("best.quote_id").alias("quote_id"),
+                             F.col("best.price").alias("price"), "half_price").alias("o"))
+    per_order = options.groupBy("order_id").agg(
+        F.min_by("o", F.when(F.col("o.quote_id").isNotNull(), F.struct("o.price", "o.quote_id"))).alias("q"),
+        F.array_sort(F.collect_list("o")).alias("opts"))
+    q = F.col("q")
+    cheaper = F.filter("opts", lambda o: (o["half_price"] > 0) & (o["half_price"] * 2 < q["price"]))
+    parcel = F.try_element_at(cheaper, F.lit(-1))["delivery_name"]
     halves = half_parcel(tables).select("order_id", "can_halve")
-    first_quote = (tables.delivery_prices.groupBy(F.col("sale_id").alias("order_id"), "delivery_name")
-                   .agg(F.min_by("half_price", "id").alias("half_price")))
-    cheaper = (cands.join(first_quote, ["order_id", "delivery_name"])
-               .join(rate.select("order_id", F.col("delivery_price").alias("q")), "order_id")
-               .where((F.col("half_price") > 0) & (F.col("half_price") * 2 < F.col("q")))
-               .groupBy("order_id").agg(F.max_by("delivery_name", "rank").alias("parcel_service")))
     paid = tables.sale_order.select(F.col("id").alias("order_id"),
                                     F.coalesce("x_customer_delivery_paid", F.lit(0)).alias("paid"))
-    orders = cands.select("order_id").distinct()
-    j = (orders.join(rate, "order_id", "left").join(paid, "order_id", "left")
-         .join(halves, "order_id", "left").join(cheaper, "order_id", "left"))
-    decision = (F.when(F.col("quote_id").isNull(), F.lit("no_rate"))
-                .when(F.col("delivery_price") - F.col("paid") >= rules.BIG_SHIPPING_GAP, F.lit("big_shipping"))
-                .when(is_true(F.col("can_halve")) & F.col("parcel_service").isNotNull(), F.lit("two_parcels"))
+    j = per_order.join(paid, "order_id", "left").join(halves, "order_id", "left")
+    decision = (F.when(q["quote_id"].isNull(), F.lit("no_rate"))
+                .when(q["price"] - F.col("paid") >= rules.BIG_SHIPPING_GAP, F.lit("big_shipping"))
+                .when(is_true(F.col("can_halve")) & parcel.isNotNull(), F.lit("two_parcels"))
                 .otherwise(F.lit("confirm")))
-    return j.select("order_id", decision.alias("decision"), F.col("delivery_name").alias("service"),
-                    F.col("delivery_price").alias("price"),
-                    F.when(decision == "two_parcels", F.col("parcel_service")).alias("parcel_service"),
-                    "quote_id")
+    return j.select("order_id", decision.alias("decision"), q["delivery_name"].alias("service"),
+                    q["price"].alias("price"), F.when(decision == "two_parcels", parcel).alias("parcel_service"),
+                    q["quote_id"].alias("quote_id"))
 
 
 def shipping_actions(decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
