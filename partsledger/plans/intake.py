@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import tempfile
-
 from partsledger.operators import intake
 from partsledger.session import ensure_checkpoint_dir
 from partsledger.sources.erp import load_tables
 
 
 def _run(spark: SparkSession, source: str) -> intake.IntakeFrames:
-    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="partsledger-checkpoints-"))
+    ensure_checkpoint_dir(spark)
     t = load_tables(spark, source)
     return intake.intake(t.order_feed, t)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from partsledger.operators import customers, reports
@@ -90,5 +88,13 @@ def feed_arrival_lag(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
-    ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="partsledger-checkpoints-"))
+    ensure_checkpoint_dir(spark)
     return customers.duplicate_customers(load_tables(spark, source).res_partner)
+
+
+def export_purchase_report(spark: SparkSession, source: str, path: str) -> str:
+    """Writes the restocking report as CSV under its column headers."""
+    from partsledger.sources.sinks import export_report
+
+    return export_report(reports.purchase_report(load_tables(spark, source)), path,
+                         list(reports.PURCHASE_REPORT_HEADERS))

@@ -76,3 +76,46 @@ def test_intake_rerun_creates_nothing(spark, scratch_dir):
     assert created.count() > 0
     created_again, _ = runs.write_intake(after, os.path.join(scratch_dir, "run2"))
     assert created_again.count() == 0
+
+
+def test_intake_writes_consistent_records(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    t = load_tables(spark, data_dir("odd"))
+    target = os.path.join(scratch_dir, "intake")
+    created, after = runs.write_intake(t, target)
+    new_numbers = {r["x_marketplace_id"] for r in created.collect()}
+    orders = after.sale_order.where(F.col("x_marketplace_id").isin(list(new_numbers) or [""]))
+    assert orders.count() == len(new_numbers)
+    new_ids = {r["id"] for r in orders.collect()}
+    lines = after.sale_order_line.join(t.sale_order_line.select("id"), "id", "left_anti")
+    assert {r["order_id"] for r in lines.collect()} <= new_ids
+    partners = after.res_partner.join(t.res_partner.select("id"), "id", "left_anti")
+    assert partners.count() == len(new_numbers)
+    rejected = {r["x_marketplace_id"] for r in
+                spark.read.parquet(os.path.join(target, "intake_rejects.parquet")).collect()}
+    assert not rejected & new_numbers
+
+
+def test_back_office_run_counts_match_the_jobs(spark, scratch_dir):
+    t = load_tables(spark, data_dir("sf0.01"))
+    steps = dict(runs.back_office_run(t, os.path.join(scratch_dir, "night")))
+    created, after = runs.write_intake(t, os.path.join(scratch_dir, "intake"))
+    assert steps["intake"] == created.count()
+    assert steps["warehouse_margin"] == margin.warehouse_margin(after).count()
+    assert steps["dropship_margin"] == margin.dropship_margin(after).count()
+    assert steps["quarantine"] == margin.margin_quarantine(after).count()
+
+
+def test_clean_snapshot_split(spark, scratch_dir):
+    from partsledger.plans.validation import write_clean_snapshot
+
+    src = data_dir("odd")
+    target = os.path.join(scratch_dir, "clean")
+    violations = write_clean_snapshot(spark, src, target)
+    t = load_tables(spark, src)
+    for table in ("sale_order_line", "res_partner"):
+        clean = spark.read.parquet(os.path.join(target, f"{table}.parquet")).count()
+        bad = spark.read.parquet(os.path.join(target, "quarantine", f"{table}.parquet")).count()
+        assert clean + bad == getattr(t, table).count()
+    assert violations.count() >= 0
