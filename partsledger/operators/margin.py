@@ -414,3 +414,17 @@ def nest_order_lines(lines: DataFrame) -> DataFrame:
     """One row per order with its lines as an array sorted by line id."""
     line = F.struct(F.col("id").alias("line_id"), "product_id", "product_uom_qty", "price_total", "is_delivery")
     return lines.groupBy("order_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+
+
+def pending_scope(tables: ErpTables, materialize: bool = True) -> ErpTables:
+    """The bundle with sale_order_line cut down to the lines of pending orders.
+
+    Every margin job only looks at those lines, so jobs that run several
+    margin jobs read the line table once; with ``materialize`` the cut is
+    checkpointed (to the folder named by ``spark.checkpoint.dir``).
+    """
+    pending = pending_orders(tables.sale_order).select("order_id")
+    lines = tables.sale_order_line.join(pending, "order_id", "left_semi")
+    if materialize:
+        lines = lines.checkpoint(eager=True)
+    return tables.replace(sale_order_line=lines)
