@@ -24,6 +24,7 @@ from partsledger.functions import rules
 from partsledger.functions.exprs import blank_to_null, feed_timestamp, first_variant, is_true
 from partsledger.functions.skus import SKU_FIELDS, sku_struct, with_sku_parts
 from partsledger.operators.costing import free_stock
+from partsledger.session import materialize
 from partsledger.sources.erp import ErpTables
 
 HOLD_ADDRESS = "Address validation failed"
@@ -348,9 +349,9 @@ class IntakeFrames:
     created: DataFrame       # the order_intake result
 
 
-def _materialize(df: DataFrame, cut: bool) -> DataFrame:
-    """Cuts the lineage with a checkpoint in the shared checkpoint folder."""
-    return df.checkpoint(eager=True) if cut else df
+def _materialize(df: DataFrame, cut: bool, name: str) -> DataFrame:
+    """Cuts the lineage with a table written to the shared checkpoint folder."""
+    return materialize(df, name) if cut else df
 
 
 def intake(feed: DataFrame, tables: ErpTables, stores: tuple[int, ...] = rules.FEED_STORES,
@@ -363,17 +364,18 @@ def intake(feed: DataFrame, tables: ErpTables, stores: tuple[int, ...] = rules.F
     ``cut_lineage`` each is checkpointed once (to the folder named by
     ``spark.checkpoint.dir``) instead of being re-derived by each step.
     """
-    cand_docs = _materialize(with_parsed_items(candidate_documents(feed, stores, denylist)), cut_lineage)
+    cand_docs = _materialize(with_parsed_items(candidate_documents(feed, stores, denylist)), cut_lineage,
+                             "intake_candidates")
     cand_items = feed_items(cand_docs.select("orderId", "parsed_items"))
     eligible = eligible_from(cand_docs, cand_items, suppliers)
     new = new_orders(eligible, tables.sale_order)
     new_docs = cand_docs.join(new.select("orderId"), "orderId", "left_semi")
     new_items = cand_items.join(new.select("orderId"), "orderId", "left_semi")
     docs = _materialize(new_docs.join(supported_orders(new, new_docs, new_items), "orderId", "left_semi"),
-                        cut_lineage)
+                        cut_lineage, "intake_documents")
     supported = docs.select("orderId")
     resolved_all = _materialize(resolve_items(feed_items(docs.select("orderId", "parsed_items")),
-                                              tables.product_template), cut_lineage)
+                                              tables.product_template), cut_lineage, "intake_items")
 
     ambiguous = resolved_all.where(F.col("ambiguous")).select("orderId").distinct()
     resolved = resolved_all.join(ambiguous, "orderId", "left_anti")

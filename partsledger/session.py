@@ -72,3 +72,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback.rstrip("/")
+
+
+def materialize(df, name: str = "table"):
+    """Cuts a plan's lineage by writing it as Parquet under the shared
+    checkpoint folder and reading it back.
+
+    Compared with an RDD checkpoint, the written table is columnar, keeps its
+    schema, and gives the optimizer its real size, so later joins can choose
+    a broadcast safely. The folder is new for every call.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
