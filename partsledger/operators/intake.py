@@ -41,6 +41,14 @@ def feed_awaiting_shipment(feed: DataFrame, stores: tuple[int, ...] = rules.FEED
                        F.size("items").cast("int").alias("item_count"))
 
 
+def revision_order(feed: DataFrame) -> Column:
+    """Ordering of revisions of one order: modifyDate, then received_at, then
+    the fuller document (more filled fields) among copies that tie."""
+    filled = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in feed.columns)
+    return F.struct(feed_timestamp(F.col("modifyDate")).alias("m"), F.col("received_at").alias("r"),
+                    filled.alias("f"))
+
+
 def latest_documents(feed: DataFrame) -> DataFrame:
     """The latest revision of each orderId (latest modifyDate, then latest
     received_at), with ``modify_date`` parsed and ``copies`` counted.
@@ -48,7 +56,7 @@ def latest_documents(feed: DataFrame) -> DataFrame:
     A max_by aggregate, so redelivered copies combine map-side.
     """
     doc_cols = list(feed.columns)
-    order = F.struct(feed_timestamp(F.col("modifyDate")).alias("m"), F.col("received_at").alias("r"))
+    order = revision_order(feed)
     latest = feed.groupBy("orderId").agg(
         F.max_by(F.struct(*[F.col(c) for c in doc_cols if c != "orderId"]), order).alias("d"),
         F.count("*").cast("int").alias("copies"))
