@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import D, T0, frame, snapshot
 from partsledger.functions.skus import parse_skus

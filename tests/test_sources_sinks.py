@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import D, T0, frame
+from builders import D
 from conftest import data_dir, spark_rows
 from partsledger.functions.search import first_per_key, search_records
 from partsledger.operators import reports
