@@ -270,7 +270,8 @@ def item_lines(resolved: DataFrame, docs: DataFrame) -> DataFrame:
     """Lines of resolved items: units, unit price, lead days, route, item key."""
     hdr = docs.select("orderId", feed_timestamp(F.col("orderDate")).alias("_od"),
                       F.when(F.col("shipByDate") != "None", feed_timestamp(F.col("shipByDate"))).alias("_sd"),
-                      store_name(F.col("advancedOptions.storeId")).alias("_store"))
+                      F.concat(store_name(F.col("advancedOptions.storeId")), F.lit(" "),
+                               F.col("shipTo.country")).alias("_marketplace"))
     units = (F.col("case_qty") * F.col("quantity")).cast("int")
     per_unit = F.round(F.try_divide(F.col("unitPrice"), units), 2)
     lines = resolved.where(F.col("product_id").isNotNull()).join(hdr, "orderId")
@@ -279,7 +280,7 @@ def item_lines(resolved: DataFrame, docs: DataFrame) -> DataFrame:
         F.round(per_unit * F.col("quantity"), 2).cast("decimal(18,2)").alias("price_unit"),
         lead_days(F.col("_od"), F.col("_sd")).alias("lead_days"),
         F.lit(rules.WAREHOUSE_ROUTE).cast("bigint").alias("route_id"),
-        F.when(F.col("_store") == "Amazon", F.col("lineItemKey")).alias("line_item_key"),
+        F.when(F.col("_marketplace").startswith("Amazon"), F.col("lineItemKey")).alias("line_item_key"),
         "part")
 
 

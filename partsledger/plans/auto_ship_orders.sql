@@ -286,11 +286,12 @@ res AS (SELECT r.orderId, r.item_index,
 ,
 itf AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
           u.i.unitPrice AS unitPrice, u.i.lineItemKey AS lik, d.advancedOptions.storeId AS store,
+          d.shipTo.country AS country,
           TRY_STRPTIME(split_part(d.orderDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS od,
           CASE WHEN d.shipByDate = 'None' THEN NULL ELSE TRY_STRPTIME(split_part(d.shipByDate, '.', 1), '%Y-%m-%dT%H:%M:%S') END AS sd
         FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
 l AS (SELECT res.orderId, res.item_index, a.variant AS product_id, CAST(fp.case_qty * itf.quantity AS INTEGER) AS units,
-        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.od, itf.sd
+        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.country, itf.od, itf.sd
       FROM res JOIN active a ON a.id = res.product_tmpl_id JOIN itf USING (orderId, item_index) JOIN fp ON fp.sku = itf.sku
       WHERE res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)),
 zero AS (SELECT DISTINCT orderId FROM l WHERE coalesce(units, 0) = 0)
@@ -298,7 +299,7 @@ SELECT orderId, item_index, product_id, units,
   CAST(CAST(((2 * CAST(unitPrice * 100 AS BIGINT) + units) // (2 * units)) * quantity AS DECIMAL(18,0)) * 0.01
        AS DECIMAL(18,2)) AS price_unit,
   CAST(floor(date_diff('second', od, sd) / 86400) AS INTEGER) AS lead_days, CAST(3 AS BIGINT) AS route_id,
-  CASE WHEN store IN (208908, 208909) THEN lik END AS line_item_key
+  CASE WHEN store IN (208908, 208909) AND country IS NOT NULL THEN lik END AS line_item_key
 FROM l WHERE orderId NOT IN (SELECT orderId FROM zero)
 ), amb AS (
 WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
@@ -418,11 +419,12 @@ res AS (SELECT r.orderId, r.item_index,
 ,
 itf AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
           u.i.unitPrice AS unitPrice, u.i.lineItemKey AS lik, d.advancedOptions.storeId AS store,
+          d.shipTo.country AS country,
           TRY_STRPTIME(split_part(d.orderDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS od,
           CASE WHEN d.shipByDate = 'None' THEN NULL ELSE TRY_STRPTIME(split_part(d.shipByDate, '.', 1), '%Y-%m-%dT%H:%M:%S') END AS sd
         FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
 l AS (SELECT res.orderId, res.item_index, a.variant AS product_id, CAST(fp.case_qty * itf.quantity AS INTEGER) AS units,
-        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.od, itf.sd
+        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.country, itf.od, itf.sd
       FROM res JOIN active a ON a.id = res.product_tmpl_id JOIN itf USING (orderId, item_index) JOIN fp ON fp.sku = itf.sku
       WHERE res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)),
 zero AS (SELECT DISTINCT orderId FROM l WHERE coalesce(units, 0) = 0)
@@ -633,11 +635,12 @@ res AS (SELECT r.orderId, r.item_index,
 ,
 itf AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
           u.i.unitPrice AS unitPrice, u.i.lineItemKey AS lik, d.advancedOptions.storeId AS store,
+          d.shipTo.country AS country,
           TRY_STRPTIME(split_part(d.orderDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS od,
           CASE WHEN d.shipByDate = 'None' THEN NULL ELSE TRY_STRPTIME(split_part(d.shipByDate, '.', 1), '%Y-%m-%dT%H:%M:%S') END AS sd
         FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
 l AS (SELECT res.orderId, res.item_index, a.variant AS product_id, CAST(fp.case_qty * itf.quantity AS INTEGER) AS units,
-        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.od, itf.sd
+        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.country, itf.od, itf.sd
       FROM res JOIN active a ON a.id = res.product_tmpl_id JOIN itf USING (orderId, item_index) JOIN fp ON fp.sku = itf.sku
       WHERE res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)),
 zero AS (SELECT DISTINCT orderId FROM l WHERE coalesce(units, 0) = 0)
