@@ -18,10 +18,6 @@ def feed_timestamp(text: Column) -> Column:
     return F.when(head.rlike(FEED_TS_PATTERN), head.try_cast("timestamp_ntz"))
 
 
-def digits_only(col: Column) -> Column:
-    return F.regexp_replace(col, r"[^0-9]", "")
-
-
 def blank_to_null(col: Column) -> Column:
     """NULL for NULL, empty, all-space or the text 'None'."""
     trimmed = F.trim(col)

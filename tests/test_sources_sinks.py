@@ -87,3 +87,42 @@ def test_first_per_key_orders_and_ties(spark):
     assert got == {"a": 2, "b": 3}
     got = {r["k"]: r["id"] for r in first_per_key(df, ["k"], ["-id"]).collect()}
     assert got == {"a": 2, "b": 4}
+
+
+def test_rate_request_outbox_round_trip(spark, scratch_dir):
+    import json
+
+    from partsledger.plans.shipping import write_rate_requests
+
+    outbox = os.path.join(scratch_dir, "rate_requests")
+    requests = write_rate_requests(spark, data_dir("sf0.01"), outbox)
+    docs = [json.loads(r["value"]) for r in spark.read.text(outbox).collect()]
+    assert len(docs) == requests.count() > 0
+    assert all(d["packageCode"] == "package" and d["weight"]["units"] == "pounds" for d in docs)
+    assert {d["toCountry"] for d in docs} <= {"US", "CA"}
+
+
+def test_price_outbox_and_report_export(spark, scratch_dir):
+    import json
+
+    from partsledger.operators.catalog import walmart_price_feed, write_outbox
+    from partsledger.plans.reports import export_purchase_report
+    from partsledger.operators.reports import PURCHASE_REPORT_HEADERS
+
+    # A made-up listing-price sheet.
+    sheet = spark.createDataFrame([("PS4-ACM-1-WH", D("19.99"), "s.csv", 1), ("PS4-ACM-2-WH", None, "s.csv", 2)],
+                                  "sku string, price decimal(18,2), file string, row_no long")
+    path = write_outbox(walmart_price_feed(sheet), os.path.join(scratch_dir, "walmart"))
+    docs = sorted((json.loads(r["value"]) for r in spark.read.text(path).collect()), key=lambda d: d["sku"])
+    assert docs[0]["pricing"][0]["currentPrice"] == {"currency": "USD", "amount": 19.99}
+    report = export_purchase_report(spark, data_dir("sf0.01"), os.path.join(scratch_dir, "purchase"))
+    header = open([os.path.join(report, f) for f in os.listdir(report) if f.endswith(".csv")][0]).readline()
+    assert header.strip().split(",") == list(PURCHASE_REPORT_HEADERS)
+
+
+def test_every_sql_statement_is_exercised():
+    from partsledger.plans import result_sql_names
+    from test_oracles import JOBS
+
+    # The two stream statements are compared in the streaming tests.
+    assert set(result_sql_names()) <= set(JOBS) | {"margin_stream", "order_intake_stream"}
