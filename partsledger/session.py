@@ -21,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
+    # Jobs build plans of many steps; recording the Python call site of every column for error
+    # messages costs a visible share of plan construction.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state (latest revision per order, running totals) lives in RocksDB, off the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
