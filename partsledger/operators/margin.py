@@ -140,10 +140,11 @@ def with_commission(lines: DataFrame, listings: DataFrame, job: str) -> DataFram
     fees = listing_fees(listings)
     joined = lines.join(fees, "x_order_sku", "left")
     keep = keep_expr(job, F.col("marketplace"), F.col("amazon_fee"), F.col("walmart_fee"), F.col("is_delivery"))
-    return (joined.withColumn("keep", keep)
-            .withColumn("net", (F.col("price_total") * F.col("keep")).cast("decimal(28,8)"))
-            .withColumn("fba_fee", fba_fee_expr(F.col("marketplace"), F.col("amazon_fba_fee")))
-            .drop("amazon_fee", "walmart_fee", "amazon_fba_fee", "amazon_listed"))
+    lookup = {"amazon_fee", "walmart_fee", "amazon_fba_fee", "amazon_listed"}
+    return joined.select(
+        *[c for c in joined.columns if c not in lookup], keep.alias("keep"),
+        (F.col("price_total") * keep).cast("decimal(28,8)").alias("net"),
+        fba_fee_expr(F.col("marketplace"), F.col("amazon_fba_fee")).alias("fba_fee"))
 
 
 def line_commission(tables: ErpTables, job: str) -> DataFrame:
