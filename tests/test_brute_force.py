@@ -97,3 +97,20 @@ def test_carrier_services_parse_names(spark):
     assert (row["service"], row["signature"], row["carrier_code"], row["service_code"]) == \
         ("UPS Ground", True, "ups", "ups_ground")
     assert got["Amazon Fedex 2nd Day"]["carrier_code"] == "fedex"
+
+
+def test_duplicate_customers_chain_of_contacts(spark):
+    from builders import T0, frame
+    from partsledger.operators.customers import duplicate_customers
+
+    def partner(pid, email=None, phone=None):
+        return dict(id=pid, name=f"p{pid}", email=email, phone=phone, active=True, is_company=False,
+                    customer_rank=1, supplier_rank=0, lang="en_US", type="contact", create_date=T0)
+
+    # Made-up contacts: 1-2 share an email (case and spaces differ), 2-3 share a phone written two ways,
+    # 3-4 share a phone with an extension; 5 and 6 only share a short phone and blank emails, so they stay apart.
+    rows = [partner(1, "Pat@Example.com"), partner(2, " pat@example.com", "+1 312-555-0100"),
+            partner(3, None, "(312) 555-0100"), partner(4, "other@example.com", "312 555 0100 ext. 7"),
+            partner(5, "", "5550100"), partner(6, " ", "5550100"), partner(7, "solo@example.com")]
+    got = {r["partner_id"]: (r["group_id"], r["size"]) for r in duplicate_customers(frame(spark, "res_partner", rows)).collect()}
+    assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4)}
