@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsledger.operators import intake
-from partsledger.session import ensure_checkpoint_dir
+from partsledger.session import checkpoint_root
 from partsledger.sources.erp import load_tables
 
 
 def _run(spark: SparkSession, source: str) -> intake.IntakeFrames:
-    ensure_checkpoint_dir(spark)
+    checkpoint_root(spark)
     t = load_tables(spark, source)
     return intake.intake(t.order_feed, t)
 

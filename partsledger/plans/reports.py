@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partsledger.operators import customers, reports
-from partsledger.session import ensure_checkpoint_dir
+from partsledger.session import checkpoint_root
 from partsledger.sources.erp import load_tables
 
 
@@ -88,7 +88,7 @@ def feed_arrival_lag(spark: SparkSession, source: str) -> DataFrame:
 
 
 def duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
+    checkpoint_root(spark)
     return customers.duplicate_customers(load_tables(spark, source).res_partner)
 
 

@@ -9,10 +9,10 @@ one side is below ``spark.sql.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,44 +51,41 @@ def build_session(master: str | None = None, app_name: str = "partsledger",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts, streaming state and other intermediate tables.
 
-    Streaming checkpoints and lineage cuts live there, never on a machine-local
-    disk, so a lost executor or a restarted job finds them again.
+    It is the one ``spark.checkpoint.dir`` names. Where that is unset, a cluster's default file
+    system supplies it; a session on one machine (``local[...]``) takes a new temporary folder,
+    which all its tasks see. A cluster whose default file system is a local disk has no folder that
+    its executors share, and is told so.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Use the configured checkpoint folder; only when none is configured
-    (local runs and tests) set ``fallback``, or a new temporary folder."""
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if fallback is None:
-        fallback = tempfile.mkdtemp(prefix="partsledger-checkpoints-")
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback.rstrip("/")
-
-
-def materialize(df, name: str = "table"):
-    """Cuts a plan's lineage by writing it as Parquet under the shared
-    checkpoint folder and reading it back.
-
-    Compared with an RDD checkpoint, the written table is columnar, keeps its
-    schema, and gives the optimizer its real size, so later joins can choose
-    a broadcast safely. The folder is new for every call.
+        if context.master.split("[")[0] == "local":
+            root = tempfile.mkdtemp(prefix="partsledger-checkpoints-")
+        else:
+            files = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+            if files.getScheme() == "file":
+                raise RuntimeError("spark.checkpoint.dir is not set and the default file system is a local disk; "
+                                   "point spark.checkpoint.dir at a folder that all executors share")
+            root = f"{files.getHomeDirectory()}/partsledger-checkpoints"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path under the shared folder that no other call returns."""
+    return f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Cuts a plan's lineage by writing it as Parquet under the shared folder and reading it back.
+
+    Compared with an RDD checkpoint, the written table is columnar, keeps its schema, and gives the
+    optimizer its real size, so later joins can choose a broadcast safely. It stays until the
+    folder is cleaned, because lazy results may still read it.
     """
-    import uuid
-
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    path = f"{root}/tables/{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
