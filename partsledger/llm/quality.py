@@ -149,9 +149,10 @@ def judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
-    """doc_id, stratum (the language; NULL counts as one) and the counts of each text."""
-    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"), measures("text").alias("m")).select(
-        "doc_id", "stratum", "m.*")
+    """doc_id, text_key (hash of the text), stratum (the language; NULL counts as one) and the counts
+    of each text."""
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("lang", F.lit("")).alias("stratum"),
+                       measures("text").alias("m")).select("doc_id", "text_key", "stratum", "m.*")
 
 
 def corpus_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -168,3 +169,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     measured = materialize(with_measures(corpus_table(spark, folder, "documents")), "measures")
     cutoffs = corpus_cutoffs(measured, corpus_table(spark, folder, "labels"))
     return judged(measured, cutoffs).select("doc_id", *COUNTS[:5], "base_failed", "kept")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep."""
+    measured = materialize(with_measures(docs), "measures")
+    rejected = materialize(judged(measured, corpus_cutoffs(measured, labels)).where(~F.col("kept"))
+                           .select(F.col("doc_id").alias("rejected_id"), "text_key").distinct(), "rejected")
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"])
+                     & (F.xxhash64(docs["text"]) == rejected["text_key"]), "left_anti")

@@ -118,13 +118,15 @@ def without_secrets(docs: DataFrame) -> DataFrame:
             F.array_sort(F.collect_list(F.when(F.col("start") >= F.col("cut_from"), F.struct("cut_from", "start"))))
             .alias("kept"), F.max("end").alias("last_end"))
         .dropDuplicates(["doc_id", "text_key"]).drop("row").withColumnRenamed("doc_id", "marked_id"), "secret-marks")
-    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
-    joined = docs.join(marks, (docs["doc_id"] == marks["marked_id"]) & (F.xxhash64(docs["text"]) == marks["text_key"]),
-                       "left").withColumn("blocks", F.when(F.col("kept").isNotNull(), blocks))
-    kept = F.transform("kept", lambda k: _between(F.col("blocks"), k["cut_from"], k["start"]))
-    masked = F.concat(F.array_join(kept, MASK), F.lit(MASK),
-                      _between(F.col("blocks"), F.col("last_end"), F.length("text")))
-    new = {"text": F.when(F.col("kept").isNull(), docs["text"]).otherwise(masked)}
-    result = joined.select(*(new.get(c, docs[c]).alias(c) for c in docs.columns), F.col("kept").isNotNull().alias("_cut"))
-    return result.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("long"))
-                             .otherwise(F.col("n_chars"))).drop("_cut")
+    joined = docs.join(marks, docs["doc_id"].eqNullSafe(marks["marked_id"])
+                       & (F.xxhash64(docs["text"]) == marks["text_key"]), "left").select(
+        F.struct(docs["*"]).alias("doc"), F.when(marks["text_key"].isNotNull(), F.struct(
+            marks["kept"], marks["last_end"],
+            F.regexp_extract_all(docs["text"], F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"))).alias("cut"))
+    masked = F.concat(
+        F.array_join(F.transform("cut.kept", lambda k: _between(F.col("cut.blocks"), k["cut_from"], k["start"])), MASK),
+        F.lit(MASK), _between(F.col("cut.blocks"), F.col("cut.last_end"), F.length("doc.text")))
+    changed = joined.withColumn("doc", F.when(F.col("cut").isNull(), F.col("doc")).otherwise(
+        F.col("doc").withField("text", masked)))
+    counted = F.when(F.col("cut").isNull(), F.col("doc.n_chars")).otherwise(F.length("doc.text").cast("long"))
+    return changed.select(F.col("doc").withField("n_chars", counted).alias("doc")).select("doc.*")

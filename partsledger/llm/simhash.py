@@ -125,6 +125,6 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     marks = materialize(
         grouped.join(first, "component_id").withColumn("stays", F.struct("doc_id", "text_key") == F.col("first"))
         .where("not stays or n > 1").select(F.col("doc_id").alias("marked_id"), "text_key", "stays"), "marked")
-    same = (docs["doc_id"] == marks["marked_id"]) & (key == marks["text_key"])
+    same = docs["doc_id"].eqNullSafe(marks["marked_id"]) & (key == marks["text_key"])
     again = docs.join(marks.where("stays"), same).select(docs["*"])
     return docs.join(marks, same, "left_anti").unionByName(again.dropDuplicates(["doc_id", "text"]))
