@@ -149,10 +149,9 @@ def judged(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (hash of the text), stratum (the language; NULL counts as one) and the counts
-    of each text."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("lang", F.lit("")).alias("stratum"),
-                       measures("text").alias("m")).select("doc_id", "text_key", "stratum", "m.*")
+    """doc_id, stratum (the language; NULL counts as one) and the counts of each text."""
+    return docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("stratum"),
+                       measures("text").alias("m")).select("doc_id", "stratum", "m.*")
 
 
 def corpus_cutoffs(measured: DataFrame, labels: DataFrame) -> DataFrame:
@@ -172,9 +171,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the quality rules keep."""
-    measured = materialize(with_measures(docs), "measures")
-    rejected = materialize(judged(measured, corpus_cutoffs(measured, labels)).where(~F.col("kept"))
-                           .select(F.col("doc_id").alias("rejected_id"), "text_key").distinct(), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"])
-                     & (F.xxhash64(docs["text"]) == rejected["text_key"]), "left_anti")
+    """The rows of ``docs`` that the quality rules keep.
+
+    Texts are measured again for the verdict: that costs less than moving them to their measures.
+    """
+    cutoffs = corpus_cutoffs(materialize(with_measures(docs), "measures"), labels)
+    measured = docs.select(F.struct(docs["*"]).alias("doc"), F.coalesce("lang", F.lit("")).alias("language"),
+                           measures("text").alias("m")).select("doc", F.col("language").alias("stratum"), "m.*")
+    return judged(measured, cutoffs).where("kept").select("doc.*")
