@@ -1,13 +1,8 @@
 """Customer records: finding the same person under several partner ids.
 
-Partners are linked through a shared normalised email or phone. Groups are
-the connected components of the bipartite partner-contact graph, found by
-min-label propagation: each round, every contact takes the smallest label of
-its partners and every partner the smallest label of its contacts. Both steps
-are combinable aggregates, so a contact shared by a huge number of partners
-is reduced map-side instead of landing whole in one task. Rounds stop when no
-label changes; the lineage is cut with a checkpoint in the shared checkpoint
-folder every few rounds.
+Partners are linked through a shared normalised email or phone: each partner to
+the first partner of every contact it has. Groups are the connected components
+of these links, however long their chains are.
 """
 
 from __future__ import annotations
@@ -15,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partsledger.operators.components import connected_components
+
 
 def normalized_email(email: Column) -> Column:
     e = F.lower(F.trim(email))
@@ -38,23 +35,12 @@ def contact_links(partners: DataFrame) -> DataFrame:
     return emails.unionByName(phones).where(F.col("contact").isNotNull()).distinct()
 
 
-def duplicate_customers(partners: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def duplicate_customers(partners: DataFrame) -> DataFrame:
     """One row per partner in a group of two or more: partner_id, group_id
     (lowest partner id of the group) and the group's size."""
-    edges = contact_links(partners).where(F.col("partner_id").isNotNull())
-    labels = edges.select("partner_id").distinct().withColumn("label", F.col("partner_id"))
-    edges = edges.checkpoint(eager=True)
-    for round_no in range(max_rounds):
-        contact_label = edges.join(labels, "partner_id").groupBy("contact").agg(F.min("label").alias("clabel"))
-        new_labels = (edges.join(contact_label, "contact").groupBy("partner_id")
-                      .agg(F.min("clabel").alias("label")))
-        if round_no % checkpoint_every == checkpoint_every - 1:
-            new_labels = new_labels.checkpoint(eager=True)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "partner_id")
-                   .where(F.col("label") < F.col("old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return (labels.join(sizes, "label").where(F.col("size") >= 2)
-            .select("partner_id", F.col("label").alias("group_id"), "size"))
+    links = contact_links(partners).where(F.col("partner_id").isNotNull())
+    first = links.groupBy("contact").agg(F.min("partner_id").alias("v"))
+    groups = connected_components(links.join(first, "contact").select(F.col("partner_id").alias("u"), "v"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("partner_id"), F.col("component").alias("group_id"), "size")

@@ -149,7 +149,7 @@ def country_id(code: Column) -> Column:
     return F.try_element_at(mapping, code).cast("bigint")
 
 
-def state_match_keys(states: DataFrame, max_len: int = 64) -> DataFrame:
+def state_match_keys(states: DataFrame) -> DataFrame:
     """Every key a free-text state can match a state row with: the lower-cased
     two-character prefixes of its code, and every lower-cased substring (longer
     than two characters) of its name. The table grows with the state table
@@ -158,7 +158,7 @@ def state_match_keys(states: DataFrame, max_len: int = 64) -> DataFrame:
                               F.lit(2).alias("kind"),
                               (F.lower("code") == F.lower(F.substring("code", 1, 2))).alias("exact"))
     name = F.lower(F.col("name"))
-    n = F.least(F.length("name"), F.lit(max_len))
+    n = F.length("name")
     starts = F.sequence(F.lit(1), n)
     subs = F.flatten(F.transform(starts, lambda i: F.transform(
         F.sequence(F.lit(3), n - i + 1), lambda ln: F.substring(name, i, ln))))

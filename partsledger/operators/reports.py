@@ -268,7 +268,7 @@ def demand_forecast(lines: DataFrame, templates: DataFrame, as_of: str | None =
 
     Units are summed per variant and month, rolled up to the template, and a
     least-squares line over the month index (missing months count 0) is
-    extended one month ahead; the forecast is never below 0. The plain
+    extended over the running month to the next; the forecast is never below 0. The plain
     average of the same months is given beside it.
     """
     m0 = F.date_trunc("month", _as_of(as_of))
@@ -290,10 +290,10 @@ def demand_forecast(lines: DataFrame, templates: DataFrame, as_of: str | None =
         F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
     mean = F.col("sy") / months
     slope = (F.col("sxy") - x_mean * F.col("sy")) / sxx
-    forecast = F.greatest(mean + slope * (F.lit(float(history_months)) - x_mean), F.lit(0.0))
+    forecast = F.greatest(mean + slope * (F.lit(history_months + 1.0) - x_mean), F.lit(0.0))
     return fit.select("product_tmpl_id", F.round(mean, 3).alias("mean_units"), F.round(slope, 3).alias("trend"),
                       F.round(forecast, 3).alias("forecast_units"),
-                      F.to_date(m0).alias("forecast_month"))
+                      F.to_date(F.add_months(m0, 1)).alias("forecast_month"))
 
 
 # ---------------------------------------------------------------- listings

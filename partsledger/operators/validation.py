@@ -31,7 +31,7 @@ def _bad_ids(table: str, df: DataFrame) -> DataFrame:
 
 def _orphans(table: str, df: DataFrame, ref: str, keys: DataFrame, rule: str) -> DataFrame:
     rows = df.where(F.col(ref).isNotNull()).select(F.col("id").alias("row_id"), F.col(ref).alias("_ref"))
-    return _violations(table, rows.join(keys.select(F.col("k").alias("_ref")).distinct(), "_ref", "left_anti"), rule)
+    return _violations(table, rows.join(keys.select(F.col("k").alias("_ref")).distinct(), "_ref", "left_anti"), rule).distinct()
 
 
 def snapshot_violations(tables: ErpTables) -> DataFrame:
@@ -50,7 +50,7 @@ def snapshot_violations(tables: ErpTables) -> DataFrame:
     ]
     for name in ("sale_order_line", "purchase_order_line", "stock_move", "stock_quant"):
         parts.append(_orphans(name, getattr(tables, name), "product_id", variants, "orphan product"))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts)
 
 
 def clean_snapshot(df: DataFrame, table: str, violations: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -53,5 +53,7 @@ def sheet_frame(raw: DataFrame, layout: Sequence[tuple[str, str]]) -> DataFrame:
         text = F.when(~blank, F.col(name))
         return text if dtype == "string" else F.trim(text).try_cast(dtype)
     file_col = F.col("_file") if "_file" in raw.columns else F.lit("")
-    row_no = F.col("row_no").try_cast("bigint") if "row_no" in raw.columns else F.monotonically_increasing_id()
+    row_no = F.monotonically_increasing_id()  # rows of a file stay in order
+    if "row_no" in raw.columns:
+        row_no = F.coalesce(F.col("row_no").try_cast("bigint"), row_no)
     return raw.select(*[cell(n, t).alias(n) for n, t in layout], file_col.alias("file"), row_no.alias("row_no"))

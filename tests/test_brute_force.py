@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from conftest import data_dir
+from results import data_dir
 from partsledger.operators import reports, shipping
 from partsledger.sources.erp import load_tables
 
@@ -68,7 +68,7 @@ def test_demand_forecast_matches_least_squares(spark):
     x = np.arange(6)
     for tmpl, y in series.items():
         slope, intercept = np.polyfit(x, y, 1)
-        forecast = max(intercept + slope * 6, 0.0)
+        forecast = max(intercept + slope * 7, 0.0)
         assert abs(got[tmpl]["forecast_units"] - forecast) < 1e-3 + 1e-6 * abs(forecast)
         assert abs(got[tmpl]["mean_units"] - y.mean()) < 1e-3
 

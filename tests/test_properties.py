@@ -9,7 +9,7 @@ import os
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import assert_same_rows, data_dir, spark_rows
+from results import assert_same_rows, data_dir, spark_rows
 from partsledger.operators import costing, margin, writeback
 from partsledger.plans import runs
 from partsledger.sources.erp import load_tables

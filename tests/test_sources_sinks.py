@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import D
-from conftest import data_dir, spark_rows
+from results import data_dir, spark_rows
 from partsledger.functions.search import first_per_key, search_records
 from partsledger.operators import reports
 from partsledger.sources.erp import load_tables
