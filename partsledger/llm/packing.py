@@ -122,52 +122,67 @@ class _Underfull:
         self.sum.append(total)
 
 
-def swap_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, most: int = 12) -> list[list[int]]:
+def swap_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, most: int = 12,
+                widest: int = 256, passes: int = 3) -> list[list[int]]:
     """``bins`` after exchanges that fill some bins further and empty others.
 
     The least filled bin gives up one or two pieces at a time, for nothing or for a smaller total of
     one or two pieces of a bin with enough room (never two for two). Of a bin with more than
-    ``most`` pieces, the first ``most`` are exchanged.
+    ``most`` pieces, the first ``most`` are exchanged; only the ``widest`` bins with most room take
+    part, which hold most of the room there is. Bins without an exchange wait for the next
+    pass; the search ends after ``passes``, when a pass changes nothing, or at the fewest bins that
+    can hold all pieces.
     """
-    fill = [int(lengths[b].sum()) for b in bins]
-    full = [b for b, f in zip(bins, fill) if f == capacity]
-    open_ = [b for _, b in sorted(((f, b) for f, b in zip(fill, bins) if f < capacity), key=lambda x: x[0])]
-    fewest = -(-sum(fill) // capacity)
-    while len(open_) > 1 and len(full) + len(open_) > fewest:
-        source, *others = open_
-        kept = list(source)
-        around = _Underfull(others, lengths, capacity, most)
-        size = np.array([len(g) for g in around.given])
-        touched: set[int] = set()
-        while kept:
-            best = None
-            mine = [[i] for i in kept[:most]] + [[i, j] for x, i in enumerate(kept[:most]) for j in kept[x + 1:most]]
-            for give in mine:
-                gain = int(lengths[give].sum()) - around.sum
-                fits = (gain > 0) & (gain <= around.room[around.bin]) & (size + len(give) < 4)
-                if touched:
-                    fits &= ~np.isin(around.bin, list(touched))
-                if fits.any():
-                    # Growth of the sum of squares, up to a constant of the source bin.
-                    growth = np.where(fits, gain * (capacity - around.room[around.bin] + gain - int(lengths[kept].sum())), 0)
-                    k = int(growth.argmax())
-                    if growth[k] > 0 and (best is None or growth[k] > best[0]):
-                        best = growth[k], give, k
-            if best is None:
-                break
-            _, give, k = best
-            b, taken = int(around.bin[k]), around.given[k]
-            others[b] = [i for i in others[b] if i not in taken] + give
-            kept = [i for i in kept if i not in give] + taken
-            touched.add(b)
-        if kept and not touched:
-            full.append(kept)  # nothing is left to exchange
-        elif kept:
-            others.append(kept)
-        open_ = sorted(others, key=lambda b: int(lengths[b].sum()))
-        full += [b for b in open_ if lengths[b].sum() == capacity]
-        open_ = [b for b in open_ if lengths[b].sum() < capacity]
-    return full + open_
+    def fill(members: list[int]) -> int:
+        return int(lengths[members].sum())
+
+    fewest = -(-int(lengths.sum()) // capacity)
+    waiting, full = (ordered := sorted(bins, key=fill))[:widest], ordered[widest:]
+    full += [b for b in waiting if fill(b) == capacity]
+    waiting = [b for b in waiting if fill(b) < capacity]
+    for _ in range(passes):
+        open_, waiting, changed = waiting, [], False
+        while len(open_) > 1 and len(full) + len(open_) + len(waiting) > fewest:
+            source, *others = sorted(open_, key=fill)
+            rest = _give_away(source, others, lengths, capacity, most)
+            if rest == source:
+                waiting.append(rest)
+            else:
+                changed = True
+                others += [rest] if rest else []
+            full += [b for b in others if fill(b) == capacity]
+            open_ = [b for b in others if fill(b) < capacity]
+        waiting += open_
+        if not changed:
+            break
+    return full + waiting
+
+
+def _give_away(source: list[int], others: list[list[int]], lengths: np.ndarray, capacity: int,
+               most: int) -> list[int]:
+    """Moves pieces of ``source`` to ``others``, each of which changes once; returns what is left."""
+    around, kept = _Underfull(others, lengths, capacity, most), list(source)
+    size = np.array([len(given) for given in around.given])
+    room = around.room[around.bin]
+    while kept:
+        best = None
+        front, held = kept[:most], int(lengths[kept].sum())
+        for give in [[i] for i in front] + [[i, j] for x, i in enumerate(front) for j in front[x + 1:]]:
+            gain = int(lengths[give].sum()) - around.sum
+            fits = (gain > 0) & (gain <= room) & (size + len(give) < 4)
+            # Growth of the sum of squared fills, halved and over the gain.
+            growth = np.where(fits, gain * (capacity - room + gain - held), 0)
+            k = int(growth.argmax())
+            if growth[k] > 0 and (best is None or growth[k] > best[0]):
+                best = growth[k], give, k
+        if best is None:
+            break
+        _, give, k = best
+        b, taken = int(around.bin[k]), around.given[k]
+        others[b] = [i for i in others[b] if i not in taken] + give
+        kept = [i for i in kept if i not in give] + taken
+        room = np.where(around.bin == b, 0, room)
+    return kept
 
 
 def packed(piece_table: DataFrame, capacity: int = 2048, group: int = 8192) -> DataFrame:

@@ -170,7 +170,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         if tag:
             score = weights.get("<" + tag, -TAG_COST)
         else:
-            weight = -MOST if element.aside else max(-MOST, min(MOST, element.weight))
+            # Asides are left out anyway, so one in the middle should not part an article.
+            weight = -TAG_COST if element.aside else max(-MOST, min(MOST, element.weight))
             score = weight * len(text.split())
         items.append((tag, "" if element.aside else text))
         scores.append(score)

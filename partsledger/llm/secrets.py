@@ -118,7 +118,7 @@ def without_secrets(docs: DataFrame) -> DataFrame:
             F.array_sort(F.collect_list(F.when(F.col("start") >= F.col("cut_from"), F.struct("cut_from", "start"))))
             .alias("kept"), F.max("end").alias("last_end"))
         .dropDuplicates(["doc_id", "text_key"]).drop("row").withColumnRenamed("doc_id", "marked_id"), "secret-marks")
-    joined = docs.join(marks, docs["doc_id"].eqNullSafe(marks["marked_id"])
+    joined = docs.join(marks.hint("merge"), docs["doc_id"].eqNullSafe(marks["marked_id"])
                        & (F.xxhash64(docs["text"]) == marks["text_key"]), "left").select(
         F.struct(docs["*"]).alias("doc"), F.when(marks["text_key"].isNotNull(), F.struct(
             marks["kept"], marks["last_end"],

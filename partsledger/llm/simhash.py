@@ -127,4 +127,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
         .where("not stays or n > 1").select(F.col("doc_id").alias("marked_id"), "text_key", "stays"), "marked")
     same = docs["doc_id"].eqNullSafe(marks["marked_id"]) & (key == marks["text_key"])
     again = docs.join(marks.where("stays"), same).select(docs["*"])
-    return docs.join(marks, same, "left_anti").unionByName(again.dropDuplicates(["doc_id", "text"]))
+    return docs.join(marks.hint("merge"), same, "left_anti").unionByName(again.dropDuplicates(["doc_id", "text"]))
