@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
@@ -26,7 +27,7 @@ from partsledger.llm.corpus import corpus_table
 from partsledger.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-WORD_CACHE = 300_000
+WORD_CACHE = 700_000
 
 
 @lru_cache(maxsize=1)
@@ -34,7 +35,7 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     """Encodes a text with the tokenizer in file ``path``, as little-endian 32-bit ids.
 
     The tokenizer drops white space and joins nothing across it, so a text's ids are those of its
-    blank-separated parts; each process keeps the ids of up to ``WORD_CACHE`` parts. Strings of
+    blank-separated parts; each process keeps the ids of about ``WORD_CACHE`` parts. Strings of
     special tokens are ordinary text.
     """
     from tokenizers import Tokenizer
@@ -44,14 +45,29 @@ def word_encoder(path: str) -> Callable[[str], bytes]:
     tokenizer.encode_special_tokens = True
     known = {"": b""}
 
+    def split(part: str) -> tuple[str, str]:
+        """A part as a word and the mark that ends it: the tokenizer parts letters (in lower case, which
+        may end in an accent of its own) from marks, and ignores case."""
+        ends = part[-1] in ".,;:!?" and part[-2:-1].lower()[-1:].isalpha()
+        word, mark = (part[:-1], part[-1]) if ends else (part, "")
+        return word.lower() if word.isascii() else word, mark
+
+    def learn(parts: set[str]) -> None:
+        halves = {part: split(part) for part in parts}
+        new = list({half for both in halves.values() for half in both if half not in known})
+        known.update((half, array("I", e.ids).tobytes())
+                     for half, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        known.update((part, known[word] + known[mark]) for part, (word, mark) in halves.items())
+
     def encode(text: str) -> bytes:
         parts = text.replace("\n", " ").split(" ")
-        new = list({part for part in parts if part not in known})
-        if len(known) + len(new) > WORD_CACHE:
-            known.clear()
-            new = list(set(parts))
-        known.update((part, np.array(e.ids, "<u4").tobytes())
-                     for part, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)))
+        new = {part for part in parts if part not in known}
+        if new:
+            if len(known) > WORD_CACHE:
+                known.clear()
+                known[""] = b""
+                new = set(parts) - {""}
+            learn(new)
         return b"".join(map(known.__getitem__, parts))
 
     return encode
