@@ -27,7 +27,7 @@ from partsledger.llm.corpus import corpus_table
 from partsledger.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-WORD_CACHE = 700_000
+WORD_CACHE = 1_500_000
 
 
 @lru_cache(maxsize=1)
