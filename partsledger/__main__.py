@@ -17,7 +17,7 @@ import sys
 
 from partsledger.session import build_session
 
-MODULES = ("costing", "margins", "reports", "intake", "shipping", "validation", "runs", "streams")
+MODULES = ("costing", "margins", "reports", "intake", "shipping", "validation", "runs", "streams", "uploads")
 
 
 def jobs() -> dict:

@@ -4,14 +4,15 @@ lookups are written, turned into Column predicates.
 Supported operators: '=', '!=', '>', '>=', '<', '<=', 'in', 'not in', '=?'
 (passes when the value is unset), 'ilike' (case-insensitive substring),
 '=ilike' (case-insensitive pattern with % and _ as given), 'like', and
-'contains' for list membership on array fields. Conditions are ANDed.
+'contains' for list membership on array fields. Conditions are ANDed. A NULL
+cell meets none of them but an unset '=?' and '=' NULL.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,13 +25,13 @@ def condition(field: str, op: str, value) -> Column:
     if op == "=":
         return col.isNull() if value is None else col == F.lit(value)
     if op == "!=":
-        return col.isNotNull() if value is None else ~col.eqNullSafe(F.lit(value))
+        return col.isNotNull() if value is None else col != F.lit(value)
     if op in (">", ">=", "<", "<="):
         return {">": col > value, ">=": col >= value, "<": col < value, "<=": col <= value}[op]
     if op == "in":
         return col.isin(list(value))
     if op == "not in":
-        return ~col.isin(list(value)) | col.isNull()
+        return ~col.isin(list(value))
     if op == "=?":
         return F.lit(True) if value is None or value is False else col == F.lit(value)
     if op == "ilike":
@@ -66,12 +67,6 @@ def search_records(df: DataFrame, conditions: Iterable[tuple[str, str, object]],
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first by ``order`` (prefix a column with '-' for
-    descending). A ``min_by`` over a struct, so it combines map-side."""
-    value_cols = [c for c in df.columns if c not in keys]
-
-    def sort_key(c: str) -> Column:
-        return -F.col(c[1:]) if c.startswith("-") else F.col(c)
-
-    ranked = F.struct(*[sort_key(c).alias(f"_k{i}") for i, c in enumerate(order)])
-    best = F.min_by(F.struct(*[F.col(c) for c in value_cols]), ranked)
-    return df.groupBy(*keys).agg(best.alias("_r")).select(*keys, *[F.col(f"_r.{c}") for c in value_cols])
+    descending). Tasks keep one row per key before the shuffle."""
+    first = Window.partitionBy(*keys).orderBy(*(F.desc(c[1:]) if c.startswith("-") else F.asc(c) for c in order))
+    return df.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").drop("_nth")

@@ -33,13 +33,17 @@ def variant_templates(templates: DataFrame) -> DataFrame:
 
 def stock_move_receipts(moves: DataFrame) -> DataFrame:
     """Purchase receipts that value stock, ranked newest first per product variant."""
-    receipts = moves.where(
-        (F.col("state") == "done") & F.col("reference").contains("IN/") & F.col("origin").startswith("P")
-        & F.col("price_unit").isNotNull() & (F.col("price_unit") != 0))
-    newest_first = Window.partitionBy("product_id").orderBy(F.col("date").desc(), F.col("id").desc())
-    return receipts.select(
-        F.col("id").alias("move_id"), "product_id", "date", "product_uom_qty", "price_unit",
-        F.row_number().over(newest_first).cast("int").alias("rank"))
+    receipts = _receipts(moves).withColumn("day", F.date_trunc("day", "date"))
+    # Ranks within a day start after the receipts of newer days, so no task sorts a product's whole history.
+    newer = Window.partitionBy("of_product").orderBy(F.desc("of_day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (receipts.groupBy(F.col("product_id").alias("of_product"), F.col("day").alias("of_day"))
+            .agg(F.count("*").alias("n"))
+            .select("of_product", "of_day", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("newer")))
+    in_day = Window.partitionBy("product_id", "day").orderBy(F.desc("date"), F.desc("move_id"))
+    return (receipts.withColumn("nth", F.row_number().over(in_day))
+            .join(days, F.col("product_id").eqNullSafe(F.col("of_product")) & F.col("day").eqNullSafe(F.col("of_day")))
+            .select("move_id", "product_id", "date", "product_uom_qty", "price_unit",
+                    (F.col("newer") + F.col("nth")).cast("int").alias("rank")))
 
 
 def _receipts(moves: DataFrame) -> DataFrame:

@@ -101,15 +101,20 @@ def candidate_documents(feed: DataFrame, stores: tuple[int, ...] = rules.FEED_ST
     return docs
 
 
-def eligible_from(docs: DataFrame, items: DataFrame,
-                  suppliers: tuple[str, ...] = rules.WAREHOUSE_SUPPLIERS) -> DataFrame:
-    """Candidates with a warehouse-supplied item, or a PS5 item on an order without tags."""
-    wh = F.col("supplier").isin(list(suppliers))
-    flags = (items.where(F.col("valid") & (wh | (F.col("version") == "PS5")))
-             .groupBy("orderId").agg(F.bool_or(wh).alias("wh")))
-    untagged = docs.select("orderId", F.col("tagIds").isNull().alias("untagged"))
-    kept = flags.join(untagged, "orderId").where(F.col("wh") | F.col("untagged")).select("orderId")
-    return docs.join(kept, "orderId", "left_semi").select("orderId", "orderNumber", "received_at")
+def taken_up(suppliers: tuple[str, ...] = rules.WAREHOUSE_SUPPLIERS) -> Column:
+    """Whether a document with ``parsed_items`` has a warehouse-supplied item, or
+    a PS5 item and no tags."""
+    untagged = F.col("tagIds").isNull()
+    return F.exists("parsed_items", lambda i: i["valid"] & (
+        F.coalesce(i["supplier"].isin(list(suppliers)), F.lit(False))
+        | (F.coalesce(i["version"] == "PS5", F.lit(False)) & untagged)))
+
+
+def eligible_documents(feed: DataFrame, stores: tuple[int, ...] = rules.FEED_STORES,
+                       suppliers: tuple[str, ...] = rules.WAREHOUSE_SUPPLIERS,
+                       denylist: tuple[str, ...] = ()) -> DataFrame:
+    """Latest revisions awaiting shipment that this importer takes, with ``parsed_items``."""
+    return with_parsed_items(candidate_documents(feed, stores, denylist)).where(taken_up(suppliers))
 
 
 def eligible_orders(feed: DataFrame, stores: tuple[int, ...] = rules.FEED_STORES,
@@ -117,29 +122,37 @@ def eligible_orders(feed: DataFrame, stores: tuple[int, ...] = rules.FEED_STORES
                     denylist: tuple[str, ...] = ()) -> DataFrame:
     """Latest revisions awaiting shipment that this importer takes: an item
     supplied from the warehouse, or a PS5 item on an order without tags."""
-    docs = candidate_documents(feed, stores, denylist)
-    return eligible_from(docs, feed_items(docs.select("orderId", "items")), suppliers)
+    return eligible_documents(feed, stores, suppliers, denylist).select("orderId", "orderNumber", "received_at")
 
 
-def new_orders(eligible: DataFrame, orders: DataFrame) -> DataFrame:
-    """Eligible orders whose number is not stored yet, one orderId per number
+def new_documents(eligible: DataFrame, orders: DataFrame) -> DataFrame:
+    """Eligible documents whose order number is not stored yet, one per number
     (earliest received_at of its latest revision, then lowest orderId)."""
     stored = orders.where(F.col("x_marketplace_id").isNotNull()) \
         .select(F.col("x_marketplace_id").alias("orderNumber")).distinct()
     fresh = eligible.join(stored, "orderNumber", "left_anti")
-    first = F.min_by(F.col("orderId"), F.struct("received_at", "orderId"))
-    return fresh.groupBy("orderNumber").agg(first.alias("orderId")).select("orderId", "orderNumber")
+    first = F.min_by(F.struct(*eligible.columns), F.struct("received_at", "orderId"))
+    return fresh.groupBy("orderNumber").agg(first.alias("d")).select("d.*")
 
 
-def supported_orders(new: DataFrame, docs: DataFrame, items: DataFrame,
-                     versions: tuple[str, ...] = rules.SUPPORTED_VERSIONS) -> DataFrame:
-    """New orders whose parsable items are all of supported versions and that
-    carry no tags (an empty tag list counts as tags)."""
-    tagged = docs.select("orderId", F.col("tagIds").isNotNull().alias("tagged"))
-    bad = (items.where(F.col("valid")).join(tagged, "orderId")
-           .where(~F.coalesce(F.col("version").isin(list(versions)), F.lit(False)) | F.col("tagged"))
-           .select("orderId"))
-    return new.join(bad, "orderId", "left_anti").select("orderId")
+def new_orders(eligible: DataFrame, orders: DataFrame) -> DataFrame:
+    """orderId and orderNumber of the new ones among eligible orders."""
+    return new_documents(eligible, orders).select("orderId", "orderNumber")
+
+
+def supported(versions: tuple[str, ...] = rules.SUPPORTED_VERSIONS) -> Column:
+    """Whether a document's parsable items are all of supported versions and it
+    carries no tags (an empty tag list counts as tags)."""
+    tagged = F.col("tagIds").isNotNull()
+    return ~F.exists("parsed_items", lambda i: i["valid"] & (
+        tagged | ~F.coalesce(i["version"].isin(list(versions)), F.lit(False))))
+
+
+def supported_documents(feed: DataFrame, orders: DataFrame, stores: tuple[int, ...] = rules.FEED_STORES,
+                        suppliers: tuple[str, ...] = rules.WAREHOUSE_SUPPLIERS,
+                        denylist: tuple[str, ...] = ()) -> DataFrame:
+    """The documents that intake turns into orders, with ``parsed_items``."""
+    return new_documents(eligible_documents(feed, stores, suppliers, denylist), orders).where(supported())
 
 
 # ---------------------------------------------------------------- customers and states
@@ -177,9 +190,8 @@ def resolve_states(docs: DataFrame, states: DataFrame) -> DataFrame:
     wanted = docs.select("orderId", t.alias("key"), country_id(F.col("shipTo.country")).alias("country_id"))
     wanted = wanted.withColumn("kind", F.when(F.length("key") == 2, 2).when(F.length("key") > 2, 3))
     keys = F.broadcast(state_match_keys(states))
-    matched = (wanted.join(keys, ["country_id", "key", "kind"])
-               .groupBy("orderId").agg(F.min_by("id", F.struct((~F.col("exact")).alias("e"), F.col("id"))).alias("state_id")))
-    return wanted.select("orderId").join(matched, "orderId", "left")
+    return (wanted.join(keys, ["country_id", "key", "kind"], "left")
+            .groupBy("orderId").agg(F.min_by("id", F.struct((~F.col("exact")).alias("e"), F.col("id"))).alias("state_id")))
 
 
 def clean_phone(phone: Column) -> Column:
@@ -346,7 +358,6 @@ class IntakeFrames:
     """Every intermediate of one intake run, all lazy."""
     docs: DataFrame          # latest revision of each supported order
     items: DataFrame         # resolved items of supported orders
-    supported: DataFrame
     states: DataFrame
     customers: DataFrame
     headers: DataFrame
@@ -368,21 +379,12 @@ def intake(feed: DataFrame, tables: ErpTables, stores: tuple[int, ...] = rules.F
            as_of: str | None = None, cut_lineage: bool = True) -> IntakeFrames:
     """Plans a whole intake run over ``feed`` against the ERP snapshot.
 
-    The candidate documents (with their items' SKUs parsed), the supported
-    orders' documents and their resolved items feed every later step; with
-    ``cut_lineage`` each is checkpointed once (to the folder named by
+    The supported orders' documents and their resolved items feed every later
+    step; with ``cut_lineage`` each is written once (to the folder named by
     ``spark.checkpoint.dir``) instead of being re-derived by each step.
     """
-    cand_docs = _materialize(with_parsed_items(candidate_documents(feed, stores, denylist)), cut_lineage,
-                             "intake_candidates")
-    cand_items = feed_items(cand_docs.select("orderId", "parsed_items"))
-    eligible = eligible_from(cand_docs, cand_items, suppliers)
-    new = new_orders(eligible, tables.sale_order)
-    new_docs = cand_docs.join(new.select("orderId"), "orderId", "left_semi")
-    new_items = cand_items.join(new.select("orderId"), "orderId", "left_semi")
-    docs = _materialize(new_docs.join(supported_orders(new, new_docs, new_items), "orderId", "left_semi"),
-                        cut_lineage, "intake_documents")
-    supported = docs.select("orderId")
+    docs = _materialize(supported_documents(feed, tables.sale_order, stores, suppliers, denylist), cut_lineage,
+                        "intake_documents")
     resolved_all = _materialize(resolve_items(feed_items(docs.select("orderId", "parsed_items")),
                                               tables.product_template), cut_lineage, "intake_items")
 
@@ -420,7 +422,7 @@ def intake(feed: DataFrame, tables: ErpTables, stores: tuple[int, ...] = rules.F
                .select("orderId", "x_marketplace_id", "marketplace", "date_order", "service", "paid", "signature",
                        "held", "note", F.coalesce("short", F.lit(False)).alias("short"),
                        F.coalesce("lines", F.lit(0)).alias("lines")))
-    return IntakeFrames(docs=docs, items=resolved, supported=supported, states=states, customers=customers,
+    return IntakeFrames(docs=docs, items=resolved, states=states, customers=customers,
                         headers=headers, lines=lines, holds=holds, shortfall=shortfall, profile=profile,
                         rejects=rejects, created=created)
 
@@ -442,41 +444,26 @@ def auto_ship_orders(run: IntakeFrames) -> DataFrame:
 
 # ---------------------------------------------------------------- listings
 
-def match_listings(templates: DataFrame, listings: DataFrame, block: int = 8) -> DataFrame:
+def match_listings(templates: DataFrame, listings: DataFrame) -> DataFrame:
     """Listings whose SKU contains a template's code anywhere (case-sensitive).
 
     A bare substring test would compare every template with every listing.
-    Instead each code is keyed by its first k characters, k = min(length,
-    ``block``), and each listing SKU is exploded into its distinct substrings
-    of every key length in use (at most ``block`` lengths). A listing that
-    contains a code contains that code's key, so the equi-join on (k, key)
-    finds every match, and ``contains`` then confirms it. Keys are as long as
-    the codes allow, so a short code does not make every code's key short.
+    Instead each listing SKU is exploded into its distinct substrings of every
+    code length in use, and these are joined to whole codes.
     """
-    codes = (templates.where(F.col("default_code").isNotNull() & (F.length("default_code") > 0))
-             .select(F.col("id").alias("product_tmpl_id"), "default_code")
-             .withColumn("k", F.least(F.length("default_code"), F.lit(block))))
-    # The distinct key lengths: at most ``block`` small numbers.
-    lengths = sorted(r[0] for r in codes.select("k").distinct().collect())
-    if lengths:
-        keyed = codes.withColumn("gram", F.substring("default_code", 1, F.col("k")))
-        sku = F.col("x_name")
-
-        def grams_of(k: int) -> Column:
-            return F.transform(F.sequence(F.lit(1), F.greatest(F.length(sku) - k + 1, F.lit(1))),
-                               lambda i: F.struct(F.lit(k).alias("k"), F.substring(sku, i, k).alias("gram")))
-
-        grams = F.flatten(F.array(*[grams_of(k) for k in lengths]))
-        exploded = (listings.select(F.col("id").alias("listing_id"), F.col("x_name").alias("listing_sku"),
-                                    F.explode(F.array_distinct(grams)).alias("g"))
-                    .select("listing_id", "listing_sku", "g.k", "g.gram"))
-        matches = (keyed.join(exploded, ["k", "gram"])
-                   .where(F.col("listing_sku").contains(F.col("default_code")))
-                   .select("product_tmpl_id", "listing_id", "listing_sku"))
-    else:
-        matches = codes.select("product_tmpl_id", F.lit(None).cast("bigint").alias("listing_id"),
-                               F.lit(None).cast("string").alias("listing_sku")).limit(0)
     # An empty code names no product, so it is given no listing.
+    codes = templates.where(F.col("default_code") != "").select(F.col("id").alias("product_tmpl_id"), "default_code")
+    # The distinct code lengths: a few small numbers.
+    lengths = sorted(r[0] for r in codes.select(F.length("default_code")).distinct().collect())
+    sku = F.col("x_name")
+
+    def parts(k: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(sku) - k + 1, F.lit(1))),
+                           lambda i: F.substring(sku, i, k))
+
+    exploded = listings.select(F.col("id").alias("listing_id"), sku.alias("listing_sku"), F.explode(
+        F.array_distinct(F.flatten(F.array(*map(parts, lengths or [1]))))).alias("default_code"))
+    matches = codes.join(exploded, "default_code").select("product_tmpl_id", "listing_id", "listing_sku")
     all_codes = templates.where(F.col("default_code").isNotNull()).select(F.col("id").alias("product_tmpl_id"))
     return all_codes.join(matches, "product_tmpl_id", "left")
 

@@ -360,6 +360,23 @@ def margin_quarantine(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Data
     return wh.unionByName(ds).where(F.size("reasons") > 0)
 
 
+def margin_audit(tables: ErpTables) -> DataFrame:
+    """Stored margins of finished orders beside the margins that today's tables give.
+
+    Every priced order is priced again as if it had no margin; orders that cannot be priced have no
+    row. ``stored`` is the number at the start of the stored text.
+    """
+    priced = tables.sale_order.where((F.col("state") == "done") & F.col("x_marginality").isNotNull())
+    scope = tables.replace(sale_order=priced.withColumn("x_marginality", F.lit(None).cast("string")))
+    again = warehouse_margin(scope).select("order_id", F.lit("warehouse").alias("job"), "margin").unionByName(
+        dropship_margin(scope).select("order_id", F.lit("dropship").alias("job"), "margin"))
+    stored = priced.select(F.col("id").alias("order_id"), F.split_part("x_marginality", F.lit(" "), F.lit(1))
+                           .try_cast("decimal(18,2)").alias("stored"))
+    return again.join(stored, "order_id").select(
+        "order_id", "job", "stored", F.col("margin").cast("decimal(18,2)").alias("margin"),
+        (F.col("margin") - F.col("stored")).cast("decimal(19,2)").alias("difference"))
+
+
 def historical_margin(tables: ErpTables, materialize: bool = True) -> DataFrame:
     """Margin of every pending order with lines at the purchase price in force on its date.
 

@@ -170,6 +170,31 @@ def reorder_alerts(templates: DataFrame, quants: DataFrame) -> DataFrame:
         "product_tmpl_id", "free", "product_min_qty", "product_max_qty", "qty_multiple")
 
 
+def purchase_proposals(tables: ErpTables) -> DataFrame:
+    """What to buy, and from whom, to refill restocking candidates below their reorder minimum.
+
+    Stock is what is free plus what confirmed purchases still owe. The quantity is the smallest
+    multiple of the rule's order multiple that lifts stock to the maximum.
+    """
+    owed = (tables.purchase_order_line.where((F.col("state") == "purchase") & (F.col("product_uom_qty") > F.col("qty_received")))
+            .groupBy("product_id").agg(F.sum(F.col("product_uom_qty") - F.col("qty_received")).alias("owed")))
+    none = F.lit(0).cast("decimal(24,3)")
+    stocked = (restock_candidates(tables.product_template).select("product_tmpl_id", "product_id")
+               .join(last_active_orderpoint(tables.product_template).drop("name"), "product_tmpl_id")
+               .join(free_stock(tables.stock_quant), "product_id", "left").join(owed, "product_id", "left")
+               .withColumn("stock", (F.coalesce("free", none) + F.coalesce("owed", none)).cast("decimal(25,3)"))
+               .where(F.col("stock") < F.col("product_min_qty")))
+    # In thousandths, so that the division into multiples is exact.
+    sized = (stocked.withColumn("need", F.expr("cast((cast(product_max_qty as decimal(25,3)) - stock) * 1000 as bigint)"))
+             .withColumn("step", F.expr("cast(round(if(qty_multiple > 0, qty_multiple, 1) * 1000) as bigint)"))
+             .withColumn("quantity", F.expr("(need + step - 1) div step * step / 1000BD").cast("decimal(18,3)"))
+             .where("need > 0 and quantity > 0"))
+    vendor = preferred_vendor(tables.product_supplierinfo, tables.res_partner).select("product_tmpl_id", "vendor_id", "price")
+    return sized.join(vendor, "product_tmpl_id", "left").select(
+        "product_tmpl_id", "vendor_id", "stock", "quantity", "price",
+        F.round(F.col("quantity") * F.col("price"), 2).cast("decimal(28,2)").alias("amount"))
+
+
 def dead_stock(templates: DataFrame, quants: DataFrame, lines: DataFrame, as_of: str | None = None,
                days: int = 90) -> DataFrame:
     """Templates with free stock (first variant) and no sale of any variant in the last ``days`` days."""

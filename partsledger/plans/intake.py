@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsledger.operators import intake
-from partsledger.session import checkpoint_root
+from partsledger.session import checkpoint_root, materialize
 from partsledger.sources.erp import load_tables
 
 
@@ -16,6 +16,11 @@ def _run(spark: SparkSession, source: str) -> intake.IntakeFrames:
     return intake.intake(t.order_feed, t)
 
 
+def _documents(spark: SparkSession, source: str) -> DataFrame:
+    t = load_tables(spark, source)
+    return intake.supported_documents(t.order_feed, t.sale_order)
+
+
 def feed_awaiting_shipment(spark: SparkSession, source: str) -> DataFrame:
     return intake.feed_awaiting_shipment(load_tables(spark, source).order_feed)
 
@@ -42,19 +47,20 @@ def new_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def supported_orders(spark: SparkSession, source: str) -> DataFrame:
-    return _run(spark, source).supported
+    return _documents(spark, source).select("orderId")
 
 
 def normalize_customers(spark: SparkSession, source: str) -> DataFrame:
-    return _run(spark, source).customers
+    docs = materialize(_documents(spark, source), "intake_documents")
+    return intake.normalize_customers(docs, load_tables(spark, source).res_country_state)
 
 
 def resolve_states(spark: SparkSession, source: str) -> DataFrame:
-    return _run(spark, source).states
+    return intake.resolve_states(_documents(spark, source), load_tables(spark, source).res_country_state)
 
 
 def order_headers(spark: SparkSession, source: str) -> DataFrame:
-    return _run(spark, source).headers
+    return intake.order_headers(_documents(spark, source))
 
 
 def resolve_products(spark: SparkSession, source: str) -> DataFrame:

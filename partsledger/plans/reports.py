@@ -40,6 +40,10 @@ def purchase_report(spark: SparkSession, source: str) -> DataFrame:
     return reports.purchase_report(load_tables(spark, source))
 
 
+def purchase_proposals(spark: SparkSession, source: str) -> DataFrame:
+    return reports.purchase_proposals(load_tables(spark, source))
+
+
 def reorder_alerts(spark: SparkSession, source: str) -> DataFrame:
     t = load_tables(spark, source)
     return reports.reorder_alerts(t.product_template, t.stock_quant)

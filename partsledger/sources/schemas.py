@@ -135,6 +135,22 @@ ORDER_FEED = _schema(
     ("items", ArrayType(FEED_ITEM)), ("received_at", TS),
 )
 
+X_BRANDS = _schema(("id", LONG), ("x_name", STR), ("x_short_name", STR))
+
+X_BRAND_MAPPING = _schema(("id", LONG), ("x_brand", LONG), ("x_name", STR))
+
+VENDOR_PRICE_SHEET = _schema(
+    ("row_no", LONG), ("vendor", STR), ("brand", STR), ("part_number", STR), ("name", STR), ("weight", QTY),
+    ("x_length", QTY), ("x_width", QTY), ("x_height", QTY), ("delay", INT), ("qty_multiple", DoubleType()), ("price", COST),
+    ("x_map_price", MONEY), ("product_name", STR), ("product_code", STR), ("x_upc", STR),
+)
+
+NEW_PRODUCT_SHEET = _schema(
+    ("row_no", LONG), ("vendor", STR), ("brand", STR), ("part_number", STR), ("name", STR), ("weight", QTY),
+    ("x_length", QTY), ("x_width", QTY), ("x_height", QTY), ("qty_box", QTY), ("price", COST),
+    ("x_map_price", MONEY), ("barcode", STR),
+)
+
 ERP_SCHEMAS: dict[str, StructType] = {
     "res_country_state": RES_COUNTRY_STATE,
     "res_partner": RES_PARTNER,
@@ -148,4 +164,8 @@ ERP_SCHEMAS: dict[str, StructType] = {
     "sale_order_line": SALE_ORDER_LINE,
     "delivery_prices": DELIVERY_PRICES,
     "order_feed": ORDER_FEED,
+    "x_brands": X_BRANDS,
+    "x_brand_mapping": X_BRAND_MAPPING,
+    "vendor_price_sheet": VENDOR_PRICE_SHEET,
+    "new_product_sheet": NEW_PRODUCT_SHEET,
 }

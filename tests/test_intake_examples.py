@@ -104,7 +104,7 @@ def _rows(df, key="orderId"):
 
 
 def test_order_sets(run):
-    assert set(_rows(run.supported)) == {1, 2, 3, 4, 5, 10, 11}
+    assert set(_rows(run.docs)) == {1, 2, 3, 4, 5, 10, 11}
     created = _rows(run.created)
     assert set(created) == {1, 2, 3, 4}
     rejects = {r["orderId"]: r["reasons"] for r in run.rejects.collect()}
