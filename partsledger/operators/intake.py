@@ -42,23 +42,27 @@ def feed_awaiting_shipment(feed: DataFrame, stores: tuple[int, ...] = rules.FEED
 
 
 def revision_order(feed: DataFrame) -> Column:
-    """Ordering of revisions of one order: modifyDate, then received_at, then
-    the fuller document (more filled fields) among copies that tie."""
-    filled = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in feed.columns)
-    return F.struct(feed_timestamp(F.col("modifyDate")).alias("m"), F.col("received_at").alias("r"),
-                    filled.alias("f"))
+    """Ordering of revisions of one order, the one that counts first: latest modifyDate, then latest
+    received_at, most filled fields, lowest orderNumber and lowest orderStatus."""
+    def age(at: Column) -> Column:
+        return F.coalesce(F.timestamp_diff("MICROSECOND", at, F.lit("2200-01-01").cast("timestamp_ntz")),
+                          F.lit((1 << 63) - 1))
+
+    missing = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in feed.columns)
+    return F.struct(age(feed_timestamp(F.col("modifyDate"))).alias("m"), age(F.col("received_at")).alias("r"),
+                    missing.alias("f"), F.col("orderNumber").alias("n"), F.col("orderStatus").alias("s"))
 
 
 def latest_documents(feed: DataFrame) -> DataFrame:
-    """The latest revision of each orderId (latest modifyDate, then latest
-    received_at), with ``modify_date`` parsed and ``copies`` counted.
+    """The latest revision of each orderId (see ``revision_order``), with
+    ``modify_date`` parsed and ``copies`` counted.
 
-    A max_by aggregate, so redelivered copies combine map-side.
+    A min_by aggregate, so redelivered copies combine map-side.
     """
     doc_cols = list(feed.columns)
     order = revision_order(feed)
     latest = feed.groupBy("orderId").agg(
-        F.max_by(F.struct(*[F.col(c) for c in doc_cols if c != "orderId"]), order).alias("d"),
+        F.min_by(F.struct(*[F.col(c) for c in doc_cols if c != "orderId"]), order).alias("d"),
         F.count("*").cast("int").alias("copies"))
     return latest.select("orderId", "d.*", "copies").withColumn("modify_date", feed_timestamp(F.col("modifyDate")))
 
@@ -258,10 +262,26 @@ def product_lookups(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_code, by_sub
 
 
-def resolve_items(items: DataFrame, templates: DataFrame) -> DataFrame:
-    """Adds product_tmpl_id, product_id, method and ``ambiguous`` to parsed items."""
+def alias_codes(brands: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(brand, brand_code): per alias the short code of its brand; of several entries the first counts."""
+    known = brands.select(F.col("id").alias("x_brand"), "x_short_name")
+    return (aliases.join(known, "x_brand").groupBy(F.col("x_name").alias("brand"))
+            .agg(F.min_by("x_short_name", "id").alias("brand_code")))
+
+
+def resolve_items(items: DataFrame, templates: DataFrame, brands: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Adds product_tmpl_id, product_id, method and ``ambiguous`` to parsed items.
+
+    An item's key is its brand and part; where no product has that code and the brand is an alias, the
+    brand's own short code takes its place. The key names a product by code, else by substitute.
+    """
     by_code, by_sub = product_lookups(templates)
-    keyed = items.withColumn("key", F.when(F.col("valid"), F.concat_ws("-", "brand", "part")))
+    own = F.when(F.col("valid"), F.concat_ws("-", "brand", "part"))
+    other = F.when(F.col("own_n").isNull() & F.col("valid"), F.concat("brand_code", F.lit("-"), "part"))
+    keyed = (items.withColumn("own", own)
+             .join(by_code.select(F.col("key").alias("own"), F.col("code_n").alias("own_n")), "own", "left")
+             .join(alias_codes(brands, aliases), "brand", "left")
+             .withColumn("other", other).withColumn("key", F.coalesce("other", "own")))
     joined = keyed.join(by_code, "key", "left").join(by_sub, "key", "left")
     code_ok = F.coalesce(F.col("code_n") == 1, F.lit(False))
     sub_ok = ~code_ok & F.coalesce(F.col("sub_n") == 1, F.lit(False))
@@ -269,7 +289,8 @@ def resolve_items(items: DataFrame, templates: DataFrame) -> DataFrame:
     return joined.select(
         *items.columns, "key",
         hit.tmpl.alias("product_tmpl_id"), hit.variant.alias("product_id"),
-        F.when(code_ok, F.lit("code")).when(sub_ok, F.lit("substitute")).alias("method"),
+        F.when(code_ok, F.when(F.col("other").isNull(), "code").otherwise("alias"))
+        .when(sub_ok, "substitute").alias("method"),
         (~code_ok & F.coalesce(F.col("sub_n") > 1, F.lit(False))).alias("ambiguous"))
 
 
@@ -386,7 +407,8 @@ def intake(feed: DataFrame, tables: ErpTables, stores: tuple[int, ...] = rules.F
     docs = _materialize(supported_documents(feed, tables.sale_order, stores, suppliers, denylist), cut_lineage,
                         "intake_documents")
     resolved_all = _materialize(resolve_items(feed_items(docs.select("orderId", "parsed_items")),
-                                              tables.product_template), cut_lineage, "intake_items")
+                                              tables.product_template, tables.x_brands, tables.x_brand_mapping),
+                                cut_lineage, "intake_items")
 
     ambiguous = resolved_all.where(F.col("ambiguous")).select("orderId").distinct()
     resolved = resolved_all.join(ambiguous, "orderId", "left_anti")

@@ -23,7 +23,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -66,7 +67,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -120,7 +122,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -147,10 +150,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -198,7 +206,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -250,7 +259,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -277,10 +287,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -325,7 +340,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -352,10 +368,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 SELECT DISTINCT orderId FROM res WHERE ambiguous
@@ -383,7 +404,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -410,10 +432,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -468,7 +495,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -495,10 +523,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -546,7 +579,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -599,7 +633,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
@@ -626,10 +661,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -675,7 +715,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),

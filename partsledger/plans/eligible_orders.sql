@@ -21,7 +21,8 @@ parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN va
 latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
                   (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
                   FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC) = 1),
+           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
+                                                  orderStatus) = 1),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),

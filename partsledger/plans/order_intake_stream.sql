@@ -29,7 +29,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
@@ -79,7 +80,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
@@ -140,7 +142,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
@@ -168,10 +171,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -225,7 +233,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
@@ -284,7 +293,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
@@ -312,10 +322,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -366,7 +381,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
@@ -394,10 +410,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 SELECT DISTINCT orderId FROM res WHERE ambiguous
@@ -431,7 +452,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0),
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
@@ -459,10 +481,15 @@ code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl
               WHERE default_code IS NOT NULL GROUP BY 1),
 sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
              FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, fp.brand || '-' || fp.part AS key FROM it LEFT JOIN fp ON fp.sku = it.sku),
+al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
+       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
+r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
+        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
+      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
+      LEFT JOIN al ON al.brand = fp.brand),
 res AS (SELECT r.orderId, r.item_index,
           CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN 'code' WHEN sh.n = 1 THEN 'substitute' END AS method,
+          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
           coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
         FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
 ,
@@ -523,7 +550,8 @@ fitems AS (SELECT d.doc_key, d.tagIds, u.i.sku AS sku FROM fdocs d, unnest(d.ite
 fok AS (SELECT DISTINCT fi.doc_key FROM fitems fi JOIN parsed p ON p.sku = fi.sku
         WHERE p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND fi.tagIds IS NULL))),
 latest0 AS (SELECT * EXCLUDE (doc_key) FROM fdocs WHERE doc_key IN (SELECT doc_key FROM fok)
-            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId, filled DESC) = 1),
+            QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId,
+                TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') DESC NULLS LAST, filled DESC, orderStatus) = 1),
 latest AS (SELECT * REPLACE (CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS orderId) FROM latest0)
 SELECT CAST(dense_rank() OVER (ORDER BY orderNumber) AS BIGINT) AS k, orderId AS feed_order_id FROM latest0)
 SELECT ids.feed_order_id AS orderId, cr.* EXCLUDE (orderId) FROM created_rows cr JOIN ids ON ids.k = cr.orderId

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 ERP_TABLES = ("res_country_state", "res_partner", "product_template", "product_supplierinfo",
               "purchase_order_line", "stock_move", "stock_quant", "x_marketplace_sku", "sale_order",
-              "sale_order_line", "delivery_prices", "order_feed")
+              "sale_order_line", "delivery_prices", "order_feed", "x_brands", "x_brand_mapping")
 
 
 def data_dir(scale: str) -> str:

@@ -162,3 +162,30 @@ def test_resolve_states_prefers_exact_match(spark):
         _doc(4, "B-4", [], state="ontario", country="CA"), _doc(5, "B-5", [], state=None)])
     got = {r["orderId"]: r["state_id"] for r in intake.resolve_states(docs, frame(spark, "res_country_state", STATES)).collect()}
     assert got == {1: 2, 2: 3, 3: None, 4: 4, 5: None}
+
+
+def test_brand_aliases_stand_in_for_codes_the_catalog_lacks(spark):
+    def product(id_, code, subs=None, active=True):
+        return dict(id=id_, default_code=code, name=code, active=active, type="product", product_variant_ids=[id_ * 10],
+                    x_sub_part_numbers=subs)
+
+    t = snapshot(
+        spark, x_brands=[dict(id=1, x_name="Acme", x_short_name="ACM"), dict(id=2, x_name="Bolt", x_short_name="BLT")],
+        # AKM is entered for a brand that does not exist, then for Acme, then for Bolt.
+        x_brand_mapping=[dict(id=1, x_brand=9, x_name="AKM"), dict(id=2, x_brand=1, x_name="AKM"),
+                         dict(id=3, x_brand=2, x_name="AKM"), dict(id=4, x_brand=1, x_name="TWO")],
+        product_template=[product(1, "ACM-1", ["ACM-1B", "AKM-1C"]), product(2, "AKM-2"), product(3, "ACM-2"),
+                          product(4, "TWO-3"), product(5, "TWO-3"), product(6, "ACM-3"), product(7, "BLT-1")],
+        order_feed=[_doc(1, "A-1", [(f"PS4-{key}-WH", 1, 10) for key in (
+            "AKM-1", "AKM-2", "AKM-1B", "AKM-1C", "TWO-3", "ZZZ-1")])])
+    rows = intake.resolve_items(intake.feed_items(t.order_feed), t.product_template, t.x_brands, t.x_brand_mapping)
+    # AKM-1C is looked up as ACM-1C, and TWO-3 is a code itself, though not one product's.
+    assert [(r.product_tmpl_id, r.method) for r in rows.orderBy("item_index").collect()] == [
+        (1, "alias"), (2, "code"), (1, "substitute"), (None, None), (None, None), (None, None)]
+
+
+def test_tied_revisions_go_to_the_fuller_document_then_the_lowest_number(spark):
+    docs = [_doc(1, "B", []), _doc(1, "A", [], status="shipped"), _doc(1, "A", [], status="on_hold"),
+            _doc(1, "0", [], email=None), _doc(2, "X", [], modify=None), _doc(2, "Y", [])]
+    rows = intake.feed_latest_revision(frame(spark, "order_feed", docs)).orderBy("orderId").collect()
+    assert [(r.orderNumber, r.orderStatus, r.copies) for r in rows] == [("A", "on_hold", 4), ("Y", "awaiting_shipment", 2)]
