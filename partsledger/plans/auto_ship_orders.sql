@@ -1,689 +1,16 @@
 WITH created AS (
-WITH docs AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-SELECT * FROM d
-), hdr AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-SELECT orderId, orderNumber AS x_marketplace_id,
-  (CASE advancedOptions.storeId WHEN 208908 THEN 'Amazon' WHEN 208909 THEN 'Amazon' WHEN 208910 THEN 'Ebay'
-     WHEN 208913 THEN 'Shopify' WHEN 208917 THEN 'Walmart' ELSE 'Error' END) || ' ' || shipTo.country AS marketplace,
-  TRY_STRPTIME(split_part(orderDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS date_order,
-  CASE WHEN shipByDate IS NULL OR shipByDate = 'None' THEN TIMESTAMP '2024-12-22 00:00:00'
-       ELSE TRY_STRPTIME(split_part(shipByDate, '.', 1), '%Y-%m-%dT%H:%M:%S') END AS commitment_date,
-  CASE WHEN requestedShippingService IS NULL OR requestedShippingService = 'None' THEN NULL
-       WHEN contains(requestedShippingService, 'Econ') OR contains(requestedShippingService, 'Std') THEN 'Standard'
-       WHEN contains(requestedShippingService, 'Exp') THEN 'Expedited'
-       WHEN contains(requestedShippingService, 'Second') THEN 'SecondDay' ELSE 'Standard' END AS service,
-  shippingAmount AS paid, orderTotal >= 200 AS signature
-FROM d
-), hol AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-it AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku
-       FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-active AS (SELECT id, default_code, x_sub_part_numbers, list_min(product_variant_ids) AS variant
-           FROM product_template WHERE active = true),
-code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl FROM active
-              WHERE default_code IS NOT NULL GROUP BY 1),
-sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
-             FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
-       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
-        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
-      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
-      LEFT JOIN al ON al.brand = fp.brand),
-res AS (SELECT r.orderId, r.item_index,
-          CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
-          coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
-        FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
-,
-itq AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
-          u.i.unitPrice AS unitPrice FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-unres AS (SELECT res.orderId, string_agg(coalesce(itq.sku, 'None') || ' Quantity in order ' || CAST(itq.quantity AS VARCHAR)
-                   || ' Total price for product ' || CAST(CAST(itq.unitPrice * itq.quantity AS DECIMAL(38,2)) AS VARCHAR)
-                   || ' ', '' ORDER BY res.item_index) AS missing
-          FROM res LEFT JOIN active a ON a.id = res.product_tmpl_id JOIN itq USING (orderId, item_index)
-          WHERE a.variant IS NULL AND res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)
-          GROUP BY res.orderId),
-h AS (SELECT d.orderId, u.missing,
-        coalesce(regexp_full_match(d.shipTo.phone, '[0-9]+') AND length(d.shipTo.phone) < 10, false) AS bad_phone,
-        coalesce(d.shipTo.addressVerified = 'Address validation failed', false) AS failed,
-        coalesce(contains(d.shipTo.street1, 'PO BOX'), false) AS po_box
-      FROM d LEFT JOIN unres u USING (orderId)),
-n AS (SELECT orderId, po_box, (missing IS NOT NULL OR failed OR bad_phone) AS held,
-        (CASE WHEN missing IS NOT NULL THEN 'Order not found products: ' || missing
-              WHEN missing IS NOT NULL OR failed OR bad_phone
-                THEN 'Address validation failed' || CASE WHEN bad_phone THEN ', invalid phone' ELSE '' END
-              ELSE '' END) || CASE WHEN po_box THEN ' PO BOX' ELSE '' END AS note
-      FROM h)
-SELECT orderId, held, po_box, CASE WHEN note <> '' THEN note END AS note FROM n
-), st AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-w AS (SELECT orderId, lower(replace(shipTo.state, '.', '')) AS t,
-        CASE shipTo.country WHEN 'US' THEN 233 WHEN 'CA' THEN 38 END AS country_id FROM d),
-m AS (SELECT w.orderId, s.id,
-        CASE WHEN length(w.t) = 2 THEN lower(s.code) = w.t ELSE lower(s.name) = w.t END AS exact
-      FROM w JOIN res_country_state s ON s.country_id = w.country_id
-      WHERE (length(w.t) = 2 AND starts_with(lower(s.code), w.t)) OR (length(w.t) > 2 AND contains(lower(s.name), w.t))),
-best AS (SELECT orderId, id AS state_id FROM m
-         QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY CASE WHEN exact THEN 0 ELSE 1 END, id) = 1)
-SELECT w.orderId, b.state_id FROM w LEFT JOIN best b USING (orderId)
-), ln AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-it AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku
-       FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-active AS (SELECT id, default_code, x_sub_part_numbers, list_min(product_variant_ids) AS variant
-           FROM product_template WHERE active = true),
-code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl FROM active
-              WHERE default_code IS NOT NULL GROUP BY 1),
-sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
-             FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
-       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
-        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
-      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
-      LEFT JOIN al ON al.brand = fp.brand),
-res AS (SELECT r.orderId, r.item_index,
-          CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
-          coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
-        FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
-,
-itf AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
-          u.i.unitPrice AS unitPrice, u.i.lineItemKey AS lik, d.advancedOptions.storeId AS store,
-          d.shipTo.country AS country,
-          TRY_STRPTIME(split_part(d.orderDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS od,
-          CASE WHEN d.shipByDate = 'None' THEN NULL ELSE TRY_STRPTIME(split_part(d.shipByDate, '.', 1), '%Y-%m-%dT%H:%M:%S') END AS sd
-        FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-l AS (SELECT res.orderId, res.item_index, a.variant AS product_id, CAST(fp.case_qty * itf.quantity AS INTEGER) AS units,
-        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.country, itf.od, itf.sd
-      FROM res JOIN active a ON a.id = res.product_tmpl_id JOIN itf USING (orderId, item_index) JOIN fp ON fp.sku = itf.sku
-      WHERE res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)),
-zero AS (SELECT DISTINCT orderId FROM l WHERE coalesce(units, 0) = 0)
-SELECT orderId, item_index, product_id, units,
-  CAST(CAST(((2 * CAST(unitPrice * 100 AS BIGINT) + units) // (2 * units)) * quantity AS DECIMAL(18,0)) * 0.01
-       AS DECIMAL(18,2)) AS price_unit,
-  CAST(floor(date_diff('second', od, sd) / 86400) AS INTEGER) AS lead_days, CAST(3 AS BIGINT) AS route_id,
-  CASE WHEN store IN (208908, 208909) AND country IS NOT NULL THEN lik END AS line_item_key
-FROM l WHERE orderId NOT IN (SELECT orderId FROM zero)
-), amb AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-it AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku
-       FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-active AS (SELECT id, default_code, x_sub_part_numbers, list_min(product_variant_ids) AS variant
-           FROM product_template WHERE active = true),
-code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl FROM active
-              WHERE default_code IS NOT NULL GROUP BY 1),
-sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
-             FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
-       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
-        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
-      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
-      LEFT JOIN al ON al.brand = fp.brand),
-res AS (SELECT r.orderId, r.item_index,
-          CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
-          coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
-        FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
-SELECT DISTINCT orderId FROM res WHERE ambiguous
-), zero_units AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-it AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku
-       FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-active AS (SELECT id, default_code, x_sub_part_numbers, list_min(product_variant_ids) AS variant
-           FROM product_template WHERE active = true),
-code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl FROM active
-              WHERE default_code IS NOT NULL GROUP BY 1),
-sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
-             FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
-       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
-        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
-      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
-      LEFT JOIN al ON al.brand = fp.brand),
-res AS (SELECT r.orderId, r.item_index,
-          CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
-          coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
-        FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
-,
-itf AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
-          u.i.unitPrice AS unitPrice, u.i.lineItemKey AS lik, d.advancedOptions.storeId AS store,
-          d.shipTo.country AS country,
-          TRY_STRPTIME(split_part(d.orderDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS od,
-          CASE WHEN d.shipByDate = 'None' THEN NULL ELSE TRY_STRPTIME(split_part(d.shipByDate, '.', 1), '%Y-%m-%dT%H:%M:%S') END AS sd
-        FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-l AS (SELECT res.orderId, res.item_index, a.variant AS product_id, CAST(fp.case_qty * itf.quantity AS INTEGER) AS units,
-        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.country, itf.od, itf.sd
-      FROM res JOIN active a ON a.id = res.product_tmpl_id JOIN itf USING (orderId, item_index) JOIN fp ON fp.sku = itf.sku
-      WHERE res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)),
-zero AS (SELECT DISTINCT orderId FROM l WHERE coalesce(units, 0) = 0)
-SELECT orderId FROM zero
-),
-free AS (SELECT product_id, sum(quantity) - sum(reserved_quantity) AS free FROM stock_quant
-         WHERE company_id = 1 AND location_id NOT IN (1, 2, 3, 4, 5, 6, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 828, 4312)
-         GROUP BY product_id),
-short AS (SELECT ln.orderId, bool_or(f.free IS NULL OR ln.units > f.free) AS short
-          FROM ln LEFT JOIN free f ON f.product_id = ln.product_id GROUP BY ln.orderId),
-counts AS (SELECT orderId, CAST(count(*) AS INTEGER) AS lines FROM ln GROUP BY orderId),
-rejected AS (
-  SELECT orderId FROM amb UNION SELECT orderId FROM zero_units
-  UNION SELECT orderId FROM docs WHERE shipTo.country IS NULL OR shipTo.country NOT IN ('US', 'CA')
-  UNION SELECT orderId FROM st WHERE state_id IS NULL)
-SELECT h.orderId, h.x_marketplace_id, h.marketplace, h.date_order, h.service, h.paid, h.signature,
-  o.held, o.note, coalesce(s.short, false) AS short, coalesce(c.lines, 0) AS lines
-FROM hdr h JOIN hol o USING (orderId) LEFT JOIN short s USING (orderId) LEFT JOIN counts c USING (orderId)
-WHERE h.orderId NOT IN (SELECT orderId FROM rejected)
+{{order_intake}}
 ), hol AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-it AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku
-       FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-active AS (SELECT id, default_code, x_sub_part_numbers, list_min(product_variant_ids) AS variant
-           FROM product_template WHERE active = true),
-code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl FROM active
-              WHERE default_code IS NOT NULL GROUP BY 1),
-sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
-             FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
-       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
-        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
-      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
-      LEFT JOIN al ON al.brand = fp.brand),
-res AS (SELECT r.orderId, r.item_index,
-          CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
-          coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
-        FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
-,
-itq AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
-          u.i.unitPrice AS unitPrice FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-unres AS (SELECT res.orderId, string_agg(coalesce(itq.sku, 'None') || ' Quantity in order ' || CAST(itq.quantity AS VARCHAR)
-                   || ' Total price for product ' || CAST(CAST(itq.unitPrice * itq.quantity AS DECIMAL(38,2)) AS VARCHAR)
-                   || ' ', '' ORDER BY res.item_index) AS missing
-          FROM res LEFT JOIN active a ON a.id = res.product_tmpl_id JOIN itq USING (orderId, item_index)
-          WHERE a.variant IS NULL AND res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)
-          GROUP BY res.orderId),
-h AS (SELECT d.orderId, u.missing,
-        coalesce(regexp_full_match(d.shipTo.phone, '[0-9]+') AND length(d.shipTo.phone) < 10, false) AS bad_phone,
-        coalesce(d.shipTo.addressVerified = 'Address validation failed', false) AS failed,
-        coalesce(contains(d.shipTo.street1, 'PO BOX'), false) AS po_box
-      FROM d LEFT JOIN unres u USING (orderId)),
-n AS (SELECT orderId, po_box, (missing IS NOT NULL OR failed OR bad_phone) AS held,
-        (CASE WHEN missing IS NOT NULL THEN 'Order not found products: ' || missing
-              WHEN missing IS NOT NULL OR failed OR bad_phone
-                THEN 'Address validation failed' || CASE WHEN bad_phone THEN ', invalid phone' ELSE '' END
-              ELSE '' END) || CASE WHEN po_box THEN ' PO BOX' ELSE '' END AS note
-      FROM h)
-SELECT orderId, held, po_box, CASE WHEN note <> '' THEN note END AS note FROM n
+{{order_holds}}
 ), st AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-w AS (SELECT orderId, lower(replace(shipTo.state, '.', '')) AS t,
-        CASE shipTo.country WHEN 'US' THEN 233 WHEN 'CA' THEN 38 END AS country_id FROM d),
-m AS (SELECT w.orderId, s.id,
-        CASE WHEN length(w.t) = 2 THEN lower(s.code) = w.t ELSE lower(s.name) = w.t END AS exact
-      FROM w JOIN res_country_state s ON s.country_id = w.country_id
-      WHERE (length(w.t) = 2 AND starts_with(lower(s.code), w.t)) OR (length(w.t) > 2 AND contains(lower(s.name), w.t))),
-best AS (SELECT orderId, id AS state_id FROM m
-         QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY CASE WHEN exact THEN 0 ELSE 1 END, id) = 1)
-SELECT w.orderId, b.state_id FROM w LEFT JOIN best b USING (orderId)
+{{resolve_states}}
 ), prof AS (
 WITH lp AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
-,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
+WITH {{steps/supported_documents}}
 ,
-it AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku
-       FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-active AS (SELECT id, default_code, x_sub_part_numbers, list_min(product_variant_ids) AS variant
-           FROM product_template WHERE active = true),
-code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl FROM active
-              WHERE default_code IS NOT NULL GROUP BY 1),
-sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
-             FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
-       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
-        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
-      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
-      LEFT JOIN al ON al.brand = fp.brand),
-res AS (SELECT r.orderId, r.item_index,
-          CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
-          coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
-        FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
+{{steps/resolved_items}}
 ,
-itf AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
-          u.i.unitPrice AS unitPrice, u.i.lineItemKey AS lik, d.advancedOptions.storeId AS store,
-          d.shipTo.country AS country,
-          TRY_STRPTIME(split_part(d.orderDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS od,
-          CASE WHEN d.shipByDate = 'None' THEN NULL ELSE TRY_STRPTIME(split_part(d.shipByDate, '.', 1), '%Y-%m-%dT%H:%M:%S') END AS sd
-        FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-l AS (SELECT res.orderId, res.item_index, a.variant AS product_id, CAST(fp.case_qty * itf.quantity AS INTEGER) AS units,
-        itf.unitPrice, itf.quantity, itf.lik, itf.store, itf.country, itf.od, itf.sd
-      FROM res JOIN active a ON a.id = res.product_tmpl_id JOIN itf USING (orderId, item_index) JOIN fp ON fp.sku = itf.sku
-      WHERE res.orderId NOT IN (SELECT orderId FROM res WHERE ambiguous)),
-zero AS (SELECT DISTINCT orderId FROM l WHERE coalesce(units, 0) = 0)
+{{steps/item_lines}}
 SELECT l.orderId, l.item_index, l.units, l.product_id, res.product_tmpl_id, fp.part
 FROM l JOIN res USING (orderId, item_index) JOIN itf USING (orderId, item_index) JOIN fp ON fp.sku = itf.sku
 WHERE l.orderId NOT IN (SELECT orderId FROM zero)
@@ -692,45 +19,7 @@ SELECT lp.orderId, CAST(sum(coalesce(t.weight, 0) * lp.units) AS DECIMAL(24,3))
   coalesce(bool_or(coalesce(t.x_chemical, false)), false) AS chemical
 FROM lp LEFT JOIN product_template t ON t.id = lp.product_tmpl_id GROUP BY lp.orderId
 ), docs AS (
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
+WITH {{steps/supported_documents}}
 ,
 fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
          CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)

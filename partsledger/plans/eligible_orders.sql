@@ -1,28 +1,8 @@
 WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
             FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
+{{steps/sku_parts}},
 parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
+{{steps/latest_documents}},
 cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
            AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
 items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),

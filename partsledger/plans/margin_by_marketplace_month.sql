@@ -1,156 +1,7 @@
 WITH wm AS (
-WITH pending AS (SELECT id AS order_id, x_marketplace_name AS mk, coalesce(x_customer_delivery_paid, 0) AS paid
-                 FROM sale_order WHERE state = 'done' AND x_marginality IS NULL),
-lines AS (SELECT l.*, p.mk, p.paid FROM sale_order_line l JOIN pending p ON l.order_id = p.order_id),
-wh AS (SELECT order_id FROM lines GROUP BY order_id
-       HAVING NOT bool_or(coalesce(route_id = 6, false) OR coalesce(price_unit = 1.00, false))),
-amazon AS (SELECT x_name, x_fee, x_fee_fba FROM x_marketplace_sku WHERE channel = 'amazon'
-           QUALIFY row_number() OVER (PARTITION BY x_name ORDER BY id) = 1),
-walmart AS (SELECT x_name, x_fee FROM x_marketplace_sku WHERE channel = 'walmart' AND x_fee > 0
-            QUALIFY row_number() OVER (PARTITION BY x_name ORDER BY id) = 1),
-tmpl AS (SELECT id AS product_tmpl_id, coalesce(free_to_use, 0)::DECIMAL(14,3) AS free,
-                round(standard_price, 2) AS std, list_min(product_variant_ids) AS pid FROM product_template),
-rc AS (SELECT m.id AS move_id, t.product_tmpl_id, t.free, m.product_uom_qty AS q, m.price_unit, m.date
-       FROM stock_move m JOIN tmpl t ON m.product_id = t.pid
-       WHERE t.free > 0 AND m.state = 'done' AND contains(m.reference, 'IN/') AND starts_with(m.origin, 'P')
-         AND m.price_unit IS NOT NULL AND m.price_unit <> 0),
-b AS (SELECT *, coalesce(sum(q) OVER (PARTITION BY product_tmpl_id ORDER BY date DESC, move_id DESC
-                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM rc),
-layers AS (SELECT product_tmpl_id, price_unit,
-        CASE WHEN before >= free THEN 0 WHEN before + q < free THEN trunc(q)
-             ELSE trunc(free) - trunc(before) END AS taken FROM b),
-agg AS (SELECT product_tmpl_id, sum(taken) AS taken, sum(taken * price_unit) AS value
-        FROM layers WHERE taken > 0 GROUP BY 1),
-open AS (SELECT product_id, price_unit FROM purchase_order_line
-         WHERE product_id IS NOT NULL AND state <> 'done' AND product_uom_qty > qty_received AND price_unit > 0
-         QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY write_date DESC, id DESC) = 1),
-j AS (SELECT t.product_tmpl_id, t.free, t.std, o.price_unit AS open_price,
-        coalesce(a.value, 0) + CASE WHEN t.free - coalesce(a.taken, 0) = 0 THEN 0
-                                    ELSE (t.free - coalesce(a.taken, 0)) * t.std END AS num
-      FROM tmpl t LEFT JOIN agg a USING (product_tmpl_id) LEFT JOIN open o ON o.product_id = t.pid),
-w AS (SELECT *, CASE WHEN free > 0 AND num IS NOT NULL THEN
-        sign(num) * ((2 * CAST(abs(num) * 10000000 AS HUGEINT) + 100 * CAST(free * 1000 AS HUGEINT))
-                     // (200 * CAST(free * 1000 AS HUGEINT))) END AS cents FROM j),
-suc AS (SELECT product_tmpl_id,
-          CASE WHEN free <= 0 THEN coalesce(open_price, std) WHEN cents = 0 THEN std
-               ELSE CAST(cents AS DECIMAL(20,0)) * 0.01 END AS unit_cost FROM w),
-variants AS (SELECT v AS product_id, min(id) AS product_tmpl_id
-             FROM (SELECT id, unnest(product_variant_ids) AS v FROM product_template) WHERE v IS NOT NULL GROUP BY v),
-sk AS (SELECT sku, string_split(sku, '-') AS tok
-       FROM (SELECT DISTINCT x_order_sku AS sku FROM sale_order_line) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok FROM s5),
-parsed AS (SELECT sku, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid,
-             case_qty FROM s6),
-wl AS (
-  SELECT l.id AS line_id, l.order_id, l.mk, l.paid, l.is_delivery, l.product_uom_qty AS qty, l.price_total, l.name,
-    CASE WHEN l.is_delivery IS TRUE THEN 1
-      WHEN l.mk IN ('Amazon US', 'Amazon CA', 'Amazon US FBA', 'Amazon FBA US', 'Amazon CA FBA', 'Amazon FBA CA')
-        THEN coalesce(1 - a.x_fee * 0.01, 0.85)
-      WHEN l.mk = 'Walmart US' THEN coalesce(1 - wm.x_fee * 0.01, 0.85)
-      WHEN l.mk = 'Shopify US' THEN 1
-      WHEN l.mk IN ('Ebay US', 'Ebay CA') THEN 0.88 ELSE 1 END AS keep,
-    CASE WHEN l.mk IN ('Amazon US FBA', 'Amazon CA FBA') THEN coalesce(a.x_fee_fba, 0) ELSE 0 END AS fee,
-    v.product_tmpl_id, s.unit_cost,
-    CASE WHEN coalesce(ps.valid, false) THEN ps.case_qty END AS case_qty, coalesce(ps.valid, false) AS sku_valid,
-    l.price_total = 0 AND contains(l.name, 'Estimated Cost') AS est,
-    CASE WHEN l.price_total = 0 AND contains(l.name, 'Estimated Cost')
-         THEN TRY_CAST(trim(replace(CASE WHEN strpos(l.name, '$') > 0 THEN substr(l.name, strpos(l.name, '$') + 1) END, ' )', '')) AS DECIMAL(18,2))
-         ELSE l.price_total END AS amount
-  FROM lines l JOIN wh USING (order_id)
-  LEFT JOIN amazon a ON a.x_name = l.x_order_sku
-  LEFT JOIN walmart wm ON wm.x_name = l.x_order_sku
-  LEFT JOIN variants v ON v.product_id = l.product_id
-  LEFT JOIN suc s ON s.product_tmpl_id = v.product_tmpl_id
-  LEFT JOIN parsed ps ON ps.sku = l.x_order_sku),
-summ AS (
-  SELECT order_id, any_value(mk) AS mk, any_value(paid) AS paid,
-    CASE WHEN bool_or(is_delivery IS NOT TRUE AND unit_cost IS NULL) THEN NULL ELSE
-      coalesce(sum(CASE WHEN is_delivery IS NOT TRUE THEN price_total * keep - unit_cost * qty
-                        - CASE WHEN mk IN ('Ebay US', 'Ebay CA') THEN 0.30 ELSE 0 END END), 0) END AS goods,
-    coalesce(sum(CASE WHEN is_delivery = false THEN price_total END), 0) AS gross,
-    coalesce(bool_or(is_delivery IS TRUE AND est AND amount IS NULL), false) AS bad_parse,
-    coalesce(sum(CASE WHEN is_delivery IS TRUE THEN amount END), 0) AS delivery,
-    sum(CASE WHEN fee = 0 THEN 0 ELSE
-        CAST((2 * CAST(fee * 100 AS HUGEINT) * CAST(trunc(qty) AS HUGEINT) + case_qty) // (2 * case_qty) AS DECIMAL(20,0)) * 0.01 END) AS us_fba,
-    bool_or(fee = 0) AS zero_fee,
-    arg_min(qty, line_id) AS q1, arg_min(case_qty, line_id) AS c1,
-    bool_or(product_tmpl_id IS NULL) AS no_product,
-    bool_or(product_tmpl_id IS NOT NULL AND unit_cost IS NULL) AS no_unit_cost,
-    bool_or(fee <> 0 AND (NOT sku_valid OR case_qty = 0)) AS bad_case
-  FROM wl GROUP BY order_id),
-ca AS (SELECT wl.order_id, sum(round(wl.fee::DOUBLE * 0.7573690226941399 * trunc(s.q1)::DOUBLE / s.c1, 2)) AS ca_fba
-       FROM wl JOIN summ s USING (order_id) WHERE s.mk IN ('Amazon CA FBA', 'Amazon FBA CA') AND wl.fee <> 0
-       GROUP BY wl.order_id),
-priced AS (
-  SELECT s.order_id, s.gross, s.paid,
-    CAST(CASE WHEN s.delivery > 0 THEN round(s.goods - s.delivery, 2) + s.paid
-         WHEN s.mk IN ('Amazon US FBA', 'Amazon FBA US') THEN round(s.goods, 2) - s.us_fba + s.paid
-         WHEN s.mk IN ('Amazon CA FBA', 'Amazon FBA CA') THEN round(s.goods, 2) - CAST(coalesce(ca.ca_fba, 0) AS DECIMAL(18,2)) + s.paid
-         ELSE round(s.goods, 2) + s.paid END AS DECIMAL(18,2)) AS margin,
-    CASE WHEN s.delivery > 0 THEN NULL
-         WHEN s.mk IN ('Amazon US FBA', 'Amazon FBA US', 'Amazon CA FBA', 'Amazon FBA CA')
-           THEN CASE WHEN s.zero_fee THEN 'not found FBA Fee' END
-         ELSE 'without delivery' END AS note
-  FROM summ s LEFT JOIN ca USING (order_id)
-  WHERE NOT s.bad_parse AND NOT s.no_product AND NOT s.no_unit_cost
-    AND NOT (s.mk IN ('Amazon US FBA', 'Amazon FBA US', 'Amazon CA FBA', 'Amazon FBA CA')
-             AND NOT s.delivery > 0 AND s.bad_case))
-SELECT order_id, margin, note,
-  CASE WHEN gross > 0 THEN margin::DOUBLE / (gross + paid)::DOUBLE ELSE 0.0 END AS ratio
-FROM priced
+{{warehouse_margin}}
 ), dm AS (
-WITH pending AS (SELECT id AS order_id, x_marketplace_name AS mk, coalesce(x_customer_delivery_paid, 0) AS paid
-                 FROM sale_order WHERE state = 'done' AND x_marginality IS NULL),
-lines AS (SELECT l.*, p.mk, p.paid FROM sale_order_line l JOIN pending p ON l.order_id = p.order_id),
-ds AS (SELECT order_id FROM lines GROUP BY order_id
-       HAVING bool_or(coalesce(route_id = 6, false) OR coalesce(price_unit = 1.00 AND x_unit_cost_stock > 0, false))),
-amazon AS (SELECT x_name, x_fee FROM x_marketplace_sku WHERE channel = 'amazon'
-           QUALIFY row_number() OVER (PARTITION BY x_name ORDER BY id) = 1),
-walmart AS (SELECT x_name, x_fee FROM x_marketplace_sku WHERE channel = 'walmart' AND x_fee > 0
-            QUALIFY row_number() OVER (PARTITION BY x_name ORDER BY id) = 1),
-dl AS (
-  SELECT l.id AS line_id, l.order_id, l.mk, l.paid, l.is_delivery, l.product_uom_qty AS qty, l.price_total,
-    l.x_unit_cost_stock AS cost,
-    CASE WHEN l.is_delivery IS TRUE THEN 1
-      WHEN l.mk IN ('Amazon US', 'Amazon CA', 'Amazon US FBA', 'Amazon FBA US', 'Amazon CA FBA', 'Amazon FBA CA')
-        THEN coalesce(1 - a.x_fee * 0.01, 0.85)
-      WHEN l.mk = 'Walmart US' THEN coalesce(1 - wm.x_fee * 0.01, 0.85)
-      WHEN l.mk = 'Shopify US' THEN 0.992
-      WHEN l.mk IN ('Ebay US', 'Ebay CA') THEN 0.88 ELSE 1 END AS keep,
-    l.price_total = 0 AND contains(l.name, 'Estimated Cost') AS est,
-    CASE WHEN l.price_total = 0 AND contains(l.name, 'Estimated Cost')
-         THEN TRY_CAST(trim(replace(CASE WHEN strpos(l.name, '$') > 0 THEN substr(l.name, strpos(l.name, '$') + 1) END, ' )', '')) AS DECIMAL(18,2))
-         ELSE l.price_total END AS amount
-  FROM lines l JOIN ds USING (order_id)
-  LEFT JOIN amazon a ON a.x_name = l.x_order_sku
-  LEFT JOIN walmart wm ON wm.x_name = l.x_order_sku),
-summ AS (
-  SELECT order_id, any_value(paid) AS paid,
-    coalesce(sum(CASE WHEN is_delivery IS NOT TRUE THEN price_total * keep - cost * qty
-                      - CASE WHEN mk IN ('Ebay US', 'Ebay CA') THEN 0.30 ELSE 0 END END), 0) AS goods,
-    coalesce(sum(CASE WHEN is_delivery = false THEN price_total END), 0) AS gross,
-    coalesce(bool_or(is_delivery IS TRUE AND est AND amount IS NULL), false) AS bad_parse,
-    coalesce(sum(CASE WHEN is_delivery IS TRUE THEN amount END), 0) AS delivery,
-    bool_or(is_delivery IS NOT TRUE AND cost IS NULL) AS no_cost
-  FROM dl GROUP BY order_id),
-priced AS (
-  SELECT order_id, gross, paid,
-    CAST(CASE WHEN delivery > 0 THEN round(goods - delivery, 2) + paid ELSE round(goods, 2) + paid END AS DECIMAL(18,2)) AS margin
-  FROM summ WHERE NOT bad_parse AND NOT no_cost)
-SELECT order_id, margin, CAST(NULL AS VARCHAR) AS note,
-  CASE WHEN gross > 0 THEN margin::DOUBLE / (gross + paid)::DOUBLE ELSE 0.0 END AS ratio
-FROM priced
+{{dropship_margin}}
 ),
 priced AS (SELECT order_id, 'warehouse' AS job, margin, ratio FROM wm
            UNION ALL SELECT order_id, 'dropship', margin, ratio FROM dm)

@@ -1,65 +1,6 @@
-WITH sk AS (SELECT sku, string_split(sku, '-') AS tok
-            FROM (SELECT DISTINCT unnest(items).sku AS sku FROM order_feed) WHERE sku IS NOT NULL),
-s1 AS (SELECT *, len(tok) AS n,
-         CASE WHEN tok[1] IN ('PS', 'PS2', 'PS3', 'PS4', 'PS5', 'PSF', 'PSD', 'PSW', 'PC', 'PC2', 'PC3', 'PC4',
-                              'PC5', 'PC6', 'PCF') THEN 1 ELSE 0 END AS v FROM sk),
-s2 AS (SELECT *, CASE WHEN n - v >= 1 AND regexp_full_match(tok[n], '[0-9]+') THEN 1 ELSE 0 END AS r FROM s1),
-s3 AS (SELECT *, n - v - r - 1 AS btw, CASE WHEN n - v - r - 1 >= 1 THEN tok[n - r - 1] END AS ct FROM s2),
-s4 AS (SELECT *, CASE WHEN length(ct) <= 4 AND substr(ct, 1, 1) IN ('q', 'Q') THEN 1 ELSE 0 END AS c FROM s3),
-s5 AS (SELECT *, btw - c AS rl, CASE WHEN contains(sku, 'W-R-') THEN 2 ELSE 1 END AS bl FROM s4),
-s6 AS (SELECT sku,
-         CASE WHEN v = 1 THEN tok[1] END AS version,
-         CASE WHEN rl >= bl THEN array_to_string(tok[v + 1 : v + bl], '-') END AS brand,
-         CASE WHEN rl > bl THEN array_to_string(tok[v + 1 + bl : v + rl], '-') END AS part,
-         CASE WHEN c = 1 THEN TRY_CAST(substr(ct, 2) AS INTEGER) ELSE 1 END AS case_qty,
-         (c = 0 OR regexp_full_match(coalesce(substr(ct, 2), ''), '[0-9]+')) AS case_ok,
-         CASE WHEN n - v - r >= 1 THEN tok[n - r] END AS supplier,
-         CASE WHEN r = 1 THEN TRY_CAST(tok[n] AS BIGINT) END AS product_ref
-       FROM s5),
-s7 AS (SELECT *, coalesce(brand <> '' AND part <> '' AND case_ok AND case_qty IS NOT NULL, false) AS valid FROM s6),
-parsed AS (SELECT sku, CASE WHEN valid THEN version END AS version, CASE WHEN valid THEN supplier END AS supplier, valid FROM s7),
-latest AS (SELECT * FROM (SELECT *, TRY_STRPTIME(split_part(modifyDate, '.', 1), '%Y-%m-%dT%H:%M:%S') AS md,
-                  (CASE WHEN orderId IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderNumber IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN modifyDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipByDate IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderStatus IS NULL THEN 0 ELSE 1 END) + (CASE WHEN customerEmail IS NULL THEN 0 ELSE 1 END) + (CASE WHEN orderTotal IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shippingAmount IS NULL THEN 0 ELSE 1 END) + (CASE WHEN requestedShippingService IS NULL THEN 0 ELSE 1 END) + (CASE WHEN tagIds IS NULL THEN 0 ELSE 1 END) + (CASE WHEN advancedOptions IS NULL THEN 0 ELSE 1 END) + (CASE WHEN shipTo IS NULL THEN 0 ELSE 1 END) + (CASE WHEN items IS NULL THEN 0 ELSE 1 END) + (CASE WHEN received_at IS NULL THEN 0 ELSE 1 END) AS filled
-                  FROM order_feed)
-           QUALIFY row_number() OVER (PARTITION BY orderId ORDER BY md DESC NULLS LAST, received_at DESC, filled DESC, orderNumber,
-                                                  orderStatus) = 1),
-cand AS (SELECT * FROM latest WHERE orderStatus = 'awaiting_shipment'
-           AND advancedOptions.storeId IN (208908, 208909, 208910, 208913, 208917) AND customerEmail IS NOT NULL),
-items AS (SELECT c.orderId, c.tagIds, i.sku FROM cand c, unnest(c.items) AS u(i)),
-eligible AS (SELECT DISTINCT c.orderId, c.orderNumber, c.received_at FROM cand c
-  WHERE EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                WHERE it.orderId = c.orderId AND p.valid AND (p.supplier = 'WH' OR (p.version = 'PS5' AND c.tagIds IS NULL)))),
-fresh AS (SELECT * FROM eligible e WHERE NOT EXISTS (SELECT 1 FROM sale_order o WHERE o.x_marketplace_id = e.orderNumber)),
-new AS (SELECT orderId, orderNumber FROM fresh
-        QUALIFY row_number() OVER (PARTITION BY orderNumber ORDER BY received_at, orderId) = 1),
-sup AS (SELECT n.orderId FROM new n JOIN cand c USING (orderId)
-        WHERE NOT EXISTS (SELECT 1 FROM items it JOIN parsed p ON p.sku = it.sku
-                          WHERE it.orderId = n.orderId AND p.valid
-                            AND (p.version IS NULL OR p.version NOT IN ('PS3', 'PS4', 'PS5') OR c.tagIds IS NOT NULL))),
-d AS (SELECT c.* FROM cand c JOIN sup USING (orderId))
+WITH {{steps/supported_documents}}
 ,
-fp AS (SELECT sku, CASE WHEN valid THEN brand END AS brand, CASE WHEN valid THEN part END AS part,
-         CASE WHEN valid THEN case_qty END AS case_qty, valid FROM s7)
-,
-it AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku
-       FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
-active AS (SELECT id, default_code, x_sub_part_numbers, list_min(product_variant_ids) AS variant
-           FROM product_template WHERE active = true),
-code_hits AS (SELECT default_code AS key, count(*) AS n, arg_min(id, id) AS tmpl FROM active
-              WHERE default_code IS NOT NULL GROUP BY 1),
-sub_hits AS (SELECT s AS key, count(*) AS n, arg_min(id, id) AS tmpl
-             FROM (SELECT id, unnest(list_distinct(x_sub_part_numbers)) AS s FROM active) WHERE s IS NOT NULL GROUP BY 1),
-al AS (SELECT m.x_name AS brand, arg_min(b.x_short_name, m.id) AS code
-       FROM x_brand_mapping m JOIN x_brands b ON b.id = m.x_brand GROUP BY 1),
-r AS (SELECT it.orderId, it.item_index, fp.valid, h.key IS NULL AND al.code IS NOT NULL AS aliased,
-        CASE WHEN h.key IS NULL THEN coalesce(al.code, fp.brand) ELSE fp.brand END || '-' || fp.part AS key
-      FROM it LEFT JOIN fp ON fp.sku = it.sku LEFT JOIN code_hits h ON h.key = fp.brand || '-' || fp.part
-      LEFT JOIN al ON al.brand = fp.brand),
-res AS (SELECT r.orderId, r.item_index,
-          CASE WHEN ch.n = 1 THEN ch.tmpl WHEN sh.n = 1 THEN sh.tmpl END AS product_tmpl_id,
-          CASE WHEN ch.n = 1 THEN if(r.aliased, 'alias', 'code') WHEN sh.n = 1 THEN 'substitute' END AS method,
-          coalesce(ch.n, 0) <> 1 AND coalesce(sh.n, 0) > 1 AS ambiguous
-        FROM r LEFT JOIN code_hits ch ON ch.key = r.key AND r.valid LEFT JOIN sub_hits sh ON sh.key = r.key AND r.valid)
+{{steps/resolved_items}}
 ,
 itq AS (SELECT d.orderId, CAST(u.pos - 1 AS INTEGER) AS item_index, u.i.sku AS sku, u.i.quantity AS quantity,
           u.i.unitPrice AS unitPrice FROM d, unnest(d.items) WITH ORDINALITY AS u(i, pos)),
