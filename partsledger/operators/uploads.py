@@ -49,6 +49,18 @@ def with_codes(sheet: DataFrame, brands: DataFrame) -> DataFrame:
             .withColumns({"brand_id": F.col("b.id"), "brand_code": F.col("b.x_short_name")}).drop("b"))
 
 
+#: Columns that the operators of ``catalog`` know by other names.
+CATALOG_NAMES = {"x_length": "length", "x_width": "width", "x_height": "height", "delay": "lead_time",
+                 "x_map_price": "map_price", "product_name": "vendor_product_name",
+                 "product_code": "vendor_product_code", "x_upc": "upc"}
+
+
+def for_catalog(sheet: DataFrame, brands: DataFrame) -> DataFrame:
+    """The sheet as the operators of ``catalog`` read one: brands by short code, rows of unknown ones left out."""
+    return (with_codes(sheet, brands).withColumn("brand", F.col("brand_code")).withColumn("file", F.lit(""))
+            .drop("code", "brand_id", "brand_code").withColumnsRenamed(CATALOG_NAMES))
+
+
 def vendor_offers(tables: ErpTables) -> DataFrame:
     """(offer_id, product_tmpl_id, vendor, primary) of offers whose vendor is on file."""
     partners = tables.res_partner.select(F.col("id").alias("vendor_id"), F.col("name").alias("vendor"))

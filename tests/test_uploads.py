@@ -151,3 +151,39 @@ def test_withheld_orders_wait_from_their_month_on(spark):
     rows = streams.margin_quarantine_history(spark, folder).collect()
     assert want and len(rows) == len(want)
     assert {(r.batch, r.order_id, r.job, r.batches_waiting) for r in rows} == want
+
+
+def test_vendor_offers_follow_last_sheet_row(spark):
+    src = data_dir("sf0.01")
+    t = load_tables(spark, src)
+    new = {r["id"]: r for r in jobs.update_vendor_offers(spark, src).collect()}
+    old = {r["id"]: r for r in t.product_supplierinfo.collect()}
+    assert set(new) == set(old)
+    matched = jobs.match_sheet_products(spark, src).collect()
+    sheet = {r["row_no"]: r for r in t.vendor_price_sheet.collect()}
+    expected, names = {}, {}
+    for m in sorted(matched, key=lambda r: r["row_no"]):
+        row = sheet[m["row_no"]]
+        for offer in m["offers"]:
+            if offer["vendor_name"] == row["vendor"]:
+                if row["price"] is not None:
+                    expected[offer["offer_id"]] = row["price"]
+                if row["product_name"]:
+                    names[offer["offer_id"]] = row["product_name"].replace("'", " ").replace('"', " ")
+    assert expected, "the sheet should match some offers"
+    for offer_id, price in expected.items():
+        assert new[offer_id]["price"] == price
+    for offer_id in set(old) - set(expected):
+        assert new[offer_id]["price"] == old[offer_id]["price"]
+    assert {i: r["product_name"] for i, r in new.items()} == {
+        i: names.get(i, r["product_name"]) for i, r in old.items()}
+
+
+def test_add_products_creates_each_code_once(spark):
+    src = data_dir("sf0.01")
+    created = jobs.add_products(spark, src).collect()
+    codes = [r["default_code"] for r in created]
+    assert len(codes) == len(set(codes))
+    existing = {r["default_code"] for r in load_tables(spark, src).product_template.collect()}
+    assert not existing & set(codes)
+    assert all(r["route_ids"] == [6] and r["type"] == "product" for r in created)
