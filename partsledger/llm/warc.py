@@ -16,6 +16,7 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from urllib.parse import quote
 
 import pandas as pd
@@ -175,7 +176,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 1 << 28)
         for record in records:
             name = f"{uuid.uuid4().hex}.warc.zst"
             with store.open_output_stream(f"{path}/{name}") as out:
-                made = write_archive(out, _chain(record, records), archive_bytes)
+                # Unlike a generator, chain leaves the other records open for the next archive.
+                made = write_archive(out, chain([record], records), archive_bytes)
             yield pd.DataFrame([(f"{folder}/{name}", *made)], columns=["path", "records", "bytes"])
 
     # Ids travel as text: as numbers, a column with a NULL would become floating point.
@@ -184,11 +186,6 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 1 << 28)
                        "archives")
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """All records of the archives in column ``path``, one task for each archive."""
     names = [field.split()[0] for field in RECORDS.split(", ")]

@@ -18,6 +18,15 @@ def test_archived_pages_read_back_and_copies_are_revisits(spark, scratch_dir):
     assert got[5].url == "http://a%0D%0AX:%201" and got[5].payload_bytes == 203
 
 
+def test_one_task_fills_several_archives_without_losing_pages(spark, scratch_dir):
+    rows = [(i, "u", f"{i} " * 100_000) for i in range(20)]
+    pages = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string")).coalesce(1)
+    archives = warc.write_archives(pages, f"{scratch_dir}/warc", 50)
+    assert archives.count() > 2
+    got = warc.read_archives(archives).collect()
+    assert sorted((r.page_id, r.payload.decode()) for r in got) == [(i, html) for i, _, html in rows]
+
+
 def test_damaged_records_are_refused():
     record = warc.format_record(1, "u", b"payload", "0" * 64, None)
     with pytest.raises(ValueError, match="digest"):
