@@ -2,11 +2,10 @@
 
 Documents are cut into pieces only where they are longer than a sequence. Pieces are dealt at
 random into groups of a bounded size, which tasks pack independently: best fit, longest first, then
-a local search that moves pieces between underfull sequences. Each step empties the least filled
-sequence a little more: it moves a piece away, or exchanges one or two pieces for a shorter one, so
-that the sum of squared fills grows, until the sequence is empty or no exchange is left; a group
-that needs no more sequences than its tokens fill is done. A group
-wastes at most a few sequences in thousands, so packing by groups costs next to nothing.
+a local search that exchanges pieces between all underfull sequences, so that full ones get fuller
+and others empty, until no exchange is left; a group that needs no more sequences than its tokens
+fill is done. A group wastes at most a few sequences in thousands by being packed on its own, so
+packing by groups costs next to nothing.
 """
 
 from __future__ import annotations
@@ -118,87 +117,80 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-class _Underfull:
-    """Pieces of the underfull bins as arrays: single ones, pairs of one bin, and one of nothing."""
+def _totals(members: list[int], lengths: np.ndarray) -> dict[int, list[int]]:
+    """What a bin can give in an exchange, by total length: nothing, one of its pieces or two."""
+    alike: dict[int, list[int]] = defaultdict(list)
+    for i in members:
+        alike[int(lengths[i])].append(i)
+    found = {0: []} | {length: same[:1] for length, same in alike.items()}
+    kinds = list(alike.items())
+    for x, (length, same) in enumerate(kinds):
+        if len(same) > 1:
+            found.setdefault(2 * length, same[:2])
+        for other, others in kinds[x + 1:]:
+            found.setdefault(length + other, [same[0], others[0]])
+    return found
 
-    def __init__(self, bins: list[list[int]], lengths: np.ndarray, capacity: int, most: int):
-        self.given, self.bin, self.sum = [], [], []
-        self.room = np.array([capacity - lengths[b].sum() for b in bins])
-        for b, members in enumerate(bins):
-            self.add(b, [], 0)
-            for x, i in enumerate(members[:most]):
-                self.add(b, [i], lengths[i])
-                for j in members[x + 1:most]:
-                    self.add(b, [i, j], lengths[i] + lengths[j])
-        self.bin, self.sum = np.array(self.bin), np.array(self.sum)
 
-    def add(self, b: int, given: list[int], total: int) -> None:
-        self.given.append(given)
-        self.bin.append(b)
-        self.sum.append(total)
+class _Offers:
+    """The totals that underfull bins can give, in one sorted array: bin times ``width`` plus total."""
 
+    def __init__(self, totals: dict[int, dict[int, list[int]]], capacity: int):
+        self.width = capacity + 2
+        self.keys = np.concatenate([self._row(b, totals[b]) for b in sorted(totals)])
 
-def swap_search(bins: list[list[int]], lengths: np.ndarray, capacity: int, most: int = 12,
-                widest: int = 256, passes: int = 3) -> list[list[int]]:
+    def _row(self, b: int, totals: dict[int, list[int]]) -> np.ndarray:
+        # The last entry is more than any piece, so every look-up ends within the bin.
+        return b * self.width + np.array([*sorted(totals), self.width - 1])
+
+    def replace(self, b: int, totals: dict[int, list[int]]) -> None:
+        first, last = np.searchsorted(self.keys, [b * self.width, (b + 1) * self.width])
+        self.keys = np.concatenate([self.keys[:first], self._row(b, totals), self.keys[last:]])
+
+    def least(self, bins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The smallest total of each bin that is not below its bound."""
+        return self.keys[np.searchsorted(self.keys, bins * self.width + bounds)] - bins * self.width
+
+
+def swap_search(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """``bins`` after exchanges that fill some bins further and empty others.
 
-    The least filled bin gives up one or two pieces at a time, for nothing or for a smaller total of
-    one or two pieces of a bin with enough room (never two for two). Of a bin with more than
-    ``most`` pieces, the first ``most`` are exchanged; only the ``widest`` bins with most room take
-    part, which hold most of the room there is. Bins without an exchange wait for the next
-    pass; the search ends after ``passes``, when a pass changes nothing, or at the fewest bins that
-    can hold all pieces.
+    Every underfull bin in turn, the least filled first, gives one or two pieces to another, for
+    nothing or for a smaller total of one or two pieces, as long as that makes the sum of squared
+    fills grow; of all such exchanges it takes the one with the largest growth. The search ends when
+    no bin has an exchange left, or at the fewest bins that can hold all pieces.
     """
-    def fill(members: list[int]) -> int:
-        return int(lengths[members].sum())
-
-    fewest = -(-int(lengths.sum()) // capacity)
-    waiting, full = (ordered := sorted(bins, key=fill))[:widest], ordered[widest:]
-    full += [b for b in waiting if fill(b) == capacity]
-    waiting = [b for b in waiting if fill(b) < capacity]
-    for _ in range(passes):
-        open_, waiting, changed = waiting, [], False
-        while len(open_) > 1 and len(full) + len(open_) + len(waiting) > fewest:
-            source, *others = sorted(open_, key=fill)
-            rest = _give_away(source, others, lengths, capacity, most)
-            if rest == source:
-                waiting.append(rest)
-            else:
-                changed = True
-                others += [rest] if rest else []
-            full += [b for b in others if fill(b) == capacity]
-            open_ = [b for b in others if fill(b) < capacity]
-        waiting += open_
-        if not changed:
-            break
-    return full + waiting
-
-
-def _give_away(source: list[int], others: list[list[int]], lengths: np.ndarray, capacity: int,
-               most: int) -> list[int]:
-    """Moves pieces of ``source`` to ``others``, each of which changes once; returns what is left."""
-    around, kept = _Underfull(others, lengths, capacity, most), list(source)
-    size = np.array([len(given) for given in around.given])
-    room = around.room[around.bin]
-    while kept:
-        best = None
-        front, held = kept[:most], int(lengths[kept].sum())
-        for give in [[i] for i in front] + [[i, j] for x, i in enumerate(front) for j in front[x + 1:]]:
-            gain = int(lengths[give].sum()) - around.sum
-            fits = (gain > 0) & (gain <= room) & (size + len(give) < 4)
-            # Growth of the sum of squared fills, halved and over the gain.
-            growth = np.where(fits, gain * (capacity - room + gain - held), 0)
-            k = int(growth.argmax())
-            if growth[k] > 0 and (best is None or growth[k] > best[0]):
-                best = growth[k], give, k
-        if best is None:
-            break
-        _, give, k = best
-        b, taken = int(around.bin[k]), around.given[k]
-        others[b] = [i for i in others[b] if i not in taken] + give
-        kept = [i for i in kept if i not in give] + taken
-        room = np.where(around.bin == b, 0, room)
-    return kept
+    fewest, count = -(-int(lengths.sum()) // capacity), len(bins)
+    bins, fill = [list(b) for b in bins], np.array([int(lengths[b].sum()) for b in bins])
+    open_ = np.flatnonzero(fill < capacity)
+    if count <= fewest or not len(open_):
+        return bins
+    totals = {b: _totals(bins[b], lengths) for b in open_.tolist()}
+    offers, changed = _Offers(totals, capacity), True
+    while changed and count > fewest:
+        changed = False
+        for source in open_[np.argsort(fill[open_], kind="stable")].tolist():
+            while 0 < fill[source] < capacity and count > fewest:
+                given = np.array([total for total in totals[source] if total])[:, None]
+                # For a given total, a bin gains most if it returns the least that makes room for it.
+                gain = given - offers.least(open_, np.maximum(given - (capacity - fill[open_]), 0))
+                growth = np.where((gain > 0) & (open_ != source), gain * (fill[open_] + gain - fill[source]), 0)
+                row, column = divmod(int(growth.argmax()), len(open_))
+                if growth[row, column] <= 0:
+                    break
+                target, moved = int(open_[column]), int(gain[row, column])
+                away = totals[source][int(given[row, 0])]
+                back = totals[target][int(given[row, 0]) - moved]
+                bins[source] = [i for i in bins[source] if i not in away] + back
+                bins[target] = [i for i in bins[target] if i not in back] + away
+                fill[source] -= moved
+                fill[target] += moved
+                for b in (source, target):
+                    totals[b] = _totals(bins[b], lengths)
+                    offers.replace(b, totals[b])
+                open_ = open_[(fill[open_] > 0) & (fill[open_] < capacity)]
+                count, changed = count - (not bins[source]), True
+    return [b for b in bins if b]
 
 
 def packed(piece_table: DataFrame, capacity: int = 2048, group: int = 8192) -> DataFrame:

@@ -46,6 +46,14 @@ def test_search_empties_a_bin_that_best_fit_opens():
     assert len(packing.swap_search(bins, lengths, 10)) == 3
 
 
+@pytest.mark.parametrize("shortest, longest, most", [(300, 1000, 2650), (500, 900, 2960)])
+def test_search_exchanges_mid_length_pieces_of_all_underfull_bins(shortest, longest, most):
+    lengths = np.random.default_rng(0).integers(shortest, longest, 8192)
+    bins = packing.swap_search(packing.best_fit(lengths, 2048), lengths, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(8192))
+    assert max(lengths[b].sum() for b in bins) <= 2048 and len(bins) <= most
+
+
 def test_packed_pieces_are_whole_documents_with_their_end(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.createDataFrame([(1, "one two  three\nfour"), (2, None), (3, ""), (4, "word " * 50), (4, "word " * 50)],
