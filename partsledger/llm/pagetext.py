@@ -1,7 +1,8 @@
 """Main text of web pages: the contiguous region of a page with the highest score.
 
-Every word of a page scores by the elements it stands in, every tag costs a little, and one linear
-scan finds the best contiguous run. The weights come from a bounded sample of pages that mark their
+Every word of a page scores by the kinds of elements it stands in, however often they are nested,
+every tag costs a little, and one linear scan finds the best contiguous run. Words in an
+``<article>`` always count for the region. The weights come from a bounded sample of pages that mark their
 own content with ``<article>`` or ``<main>``: log-odds that words inside an element of that name or
 class belong to the content, and for each tag the share of its uses outside the content. Inside the
 region, elements that are never article text (menus, forms, adverts, reader comments, ...) are left
@@ -45,18 +46,26 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 MOST = 4.0  # a word's largest weight either way; one element's name or class adds half of it at most
 TAG_COST = 0.05
+ARTICLE_LEAST = 1.0  # a word's smallest weight in an article, outside asides; more than the tags around it cost
 
 
 class Element:
-    """An open element: its name, what it and its ancestors add up to, and its words so far."""
+    """An open element: its name, what it and its ancestors add up to, and its words so far.
 
-    __slots__ = ("name", "features", "weight", "content", "aside", "words")
+    A name or class that repeats among the ancestors, such as nested wrappers, counts once.
+    """
+
+    __slots__ = ("name", "features", "counted", "weight", "content", "article", "aside", "words")
 
     def __init__(self, name: str, attributes: str, parent: Element | None, weights: dict[str, float]):
         marked = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m.groups("")).lower())}
         self.name, self.features = name, [name, *("." + w for w in sorted(marked) if w)]
-        self.weight = (parent.weight if parent else 0.0) + sum(weights.get(f, 0.0) for f in self.features)
+        before = parent.counted if parent else frozenset()
+        new = [f for f in self.features if f in weights and f not in before]
+        self.counted = before.union(new) if new else before
+        self.weight = (parent.weight if parent else 0.0) + sum(weights[f] for f in new)
         self.content = name in CONTENT or bool(parent and parent.content)
+        self.article = name == "article" or bool(parent and parent.article)
         page = name in ("html", "body") or name in CONTENT  # these name the kind of page, not of element
         self.aside = bool(parent and parent.aside) or name in ASIDE or name == "header" and not self.content or (
             not page and any(ASIDE_WORDS.fullmatch(w) for w in marked))
@@ -171,7 +180,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             score = weights.get("<" + tag, -TAG_COST)
         else:
             # Asides are left out anyway, so one in the middle should not part an article.
-            weight = -TAG_COST if element.aside else max(-MOST, min(MOST, element.weight))
+            least = ARTICLE_LEAST if element.article else -MOST
+            weight = -TAG_COST if element.aside else max(least, min(MOST, element.weight))
             score = weight * len(text.split())
         items.append((tag, "" if element.aside else text))
         scores.append(score)

@@ -60,3 +60,17 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert [pagetext.main_text(p, weights) for p in (None, "", "<p>", "<script>let a = 'text'</script>")] == [""] * 4
     assert pagetext.main_text("<article><p>" + "word " * 200_000, weights).count("word") == 200_000
     assert pagetext.fit_weights(spark.createDataFrame([], "html string")) == {"": 1.0}
+
+
+def test_main_text_in_nested_wrappers_and_link_lists_of_other_templates(spark):
+    links = "<ul><li><a href=x>first link</a></li><li><a href=y>second link</a></li></ul>"
+    page = f"<body><nav>{links}</nav><div class=ad>buy this now</div><article><h1>Title</h1><p>{'word ' * 150}</article>"
+    weights = pagetext.fit_weights(spark.createDataFrame([(page,)] * 50, "html string"))
+    assert weights["div"] == weights["ul"] == weights["li"] == weights["a"] == -2 and 2 < weights[""] < 4
+    text, listed = "<h1>Title</h1><p>Some text</p><p>and more</p>", "first link\nsecond link"
+    menu = f"<div>{links}</div>"
+    for depth in (1, 3, 10):
+        nested = "<div>" * depth + text + "</div>" * depth
+        assert pagetext.main_text(f"<body>{menu}{nested}{menu}", weights) == "Title\nSome text\nand more"
+        assert pagetext.main_text(f"<body>{menu}<article>{links}{nested}{links}</article>{menu}", weights) == (
+            f"{listed}\nTitle\nSome text\nand more\n{listed}")
