@@ -10,7 +10,8 @@ Where they have none, as inside a very long word, the text is encoded again with
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched
 
@@ -25,6 +26,8 @@ CHUNK = 1 << 16
 OVERLAP = 1 << 10
 #: Chunks that leave a task at once.
 PARTS = 64
+#: Words whose tokens a process remembers.
+KNOWN = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -40,10 +43,32 @@ def tokenizer(path: str):
     return loaded, max([1, *(len(token.content) for token in loaded.get_added_tokens_decoder().values())])
 
 
+@lru_cache(maxsize=2)
+def counter(path: str) -> Callable[[str], int]:
+    """Counts the tokens of a text.
+
+    A word starts at every space that is alone between two letters or marks, so a text parts there. Each
+    process encodes a part once and remembers its tokens, until it knows ``KNOWN`` parts.
+    """
+    encode, known = tokenizer(path)[0].encode_batch_fast, {}
+    uneven = re.compile(r"^ | $| \s|\s ").search
+
+    def count(text: str) -> int:
+        first, *words = [text] if uneven(text) else text.split(" ")
+        new = {*words}.difference(known)
+        if len(known) + len(new) > KNOWN:
+            known.clear()
+            new = {*words}
+        found = encode([first, *(" " + word for word in new)], add_special_tokens=False)
+        known.update(zip(new, map(len, found[1:])))
+        return len(found[0]) + sum(map(known.__getitem__, words))
+
+    return count
+
+
 def counted(texts: pd.Series, path: str) -> pd.Series:
     """Tokens of whole texts; a NULL text has none."""
-    encode = tokenizer(path)[0].encode_batch_fast
-    return pd.Series([len(encode([text or ""], add_special_tokens=False)[0].ids) for text in texts], dtype="int64")
+    return pd.Series([counter(path)(text or "") for text in texts], dtype="int64")
 
 
 def word_starts(text: str, path: str) -> tuple[list[tuple[int, int]], int]:
