@@ -7,9 +7,9 @@ step works on the latest revision of each order. Items are exploded once
 stock lookups are equi-joins against one-row-per-key lookup tables, so an
 order line never multiplies and a hot SKU only meets one lookup row.
 
-Orders that cannot be created (ambiguous substitute, an item of zero units,
-an unknown country or state) are rejected whole with their reasons; held or
-short orders are still created.
+Orders that cannot be created (ambiguous product, an item without units, a
+number too large for its column, an unknown country or state) are rejected
+whole with their reasons; held or short orders are still created.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from partsledger.functions import rules
 from partsledger.functions.exprs import blank_to_null, feed_timestamp, first_variant, is_true
 from partsledger.functions.skus import SKU_FIELDS, sku_struct, with_sku_parts
 from partsledger.operators.costing import free_stock
+from partsledger.operators.quarantine import OUT_OF_RANGE, quarantine_orders, rejected_orders, too_wide
 from partsledger.session import materialize
 from partsledger.sources.erp import ErpTables
 
 HOLD_ADDRESS = "Address validation failed"
+MONEY = "decimal(18,2)"
 
 
 # ---------------------------------------------------------------- feed documents
@@ -300,17 +302,22 @@ def lead_days(order_date: Column, ship_by: Column) -> Column:
 
 
 def item_lines(resolved: DataFrame, docs: DataFrame) -> DataFrame:
-    """Lines of resolved items: units, unit price, lead days, route, item key."""
+    """Lines of resolved items: units, unit price, total, lead days, route, item key.
+
+    ``too_large`` marks a line with a number that does not fit its column; that number is NULL."""
     hdr = docs.select("orderId", feed_timestamp(F.col("orderDate")).alias("_od"),
                       F.when(F.col("shipByDate") != "None", feed_timestamp(F.col("shipByDate"))).alias("_sd"),
                       F.concat(store_name(F.col("advancedOptions.storeId")), F.lit(" "),
                                F.col("shipTo.country")).alias("_marketplace"))
-    units = (F.col("case_qty") * F.col("quantity")).cast("int")
-    per_unit = F.round(F.try_divide(F.col("unitPrice"), units), 2)
+    wide_units = F.col("case_qty").cast("bigint") * F.col("quantity")
+    units = wide_units.try_cast("int")
+    price = F.round(F.round(F.try_divide(F.col("unitPrice"), units), 2) * F.col("quantity"), 2)
+    total = F.round(price.try_cast(MONEY) * units, 2)
     lines = resolved.where(F.col("product_id").isNotNull()).join(hdr, "orderId")
     return lines.select(
         "orderId", "item_index", "product_tmpl_id", "product_id", units.alias("units"),
-        F.round(per_unit * F.col("quantity"), 2).cast("decimal(18,2)").alias("price_unit"),
+        price.try_cast(MONEY).alias("price_unit"), total.try_cast(MONEY).alias("price_total"),
+        (too_wide(wide_units, "int") | too_wide(price, MONEY) | too_wide(total, MONEY)).alias("too_large"),
         lead_days(F.col("_od"), F.col("_sd")).alias("lead_days"),
         F.lit(rules.WAREHOUSE_ROUTE).cast("bigint").alias("route_id"),
         F.when(F.col("_marketplace").startswith("Amazon"), F.col("lineItemKey")).alias("line_item_key"),
@@ -357,7 +364,7 @@ def order_profile(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Per order with lines: template weight x units, and any chemical product."""
     t = templates.select(F.col("id").alias("product_tmpl_id"), "weight", "x_chemical")
     return (lines.join(t, "product_tmpl_id", "left").groupBy("orderId").agg(
-        F.sum(F.coalesce(F.col("weight"), F.lit(0)) * F.col("units")).cast("decimal(24,3)").alias("weight"),
+        F.sum(F.coalesce(F.col("weight"), F.lit(0)) * F.col("units")).try_cast("decimal(24,3)").alias("weight"),
         F.coalesce(F.bool_or(is_true(F.col("x_chemical"))), F.lit(False)).alias("chemical")))
 
 
@@ -410,27 +417,20 @@ def intake(feed: DataFrame, tables: ErpTables, stores: tuple[int, ...] = rules.F
                                               tables.product_template, tables.x_brands, tables.x_brand_mapping),
                                 cut_lineage, "intake_items")
 
-    ambiguous = resolved_all.where(F.col("ambiguous")).select("orderId").distinct()
-    resolved = resolved_all.join(ambiguous, "orderId", "left_anti")
-    all_lines = item_lines(resolved, docs)
-    zero_units = all_lines.where(F.coalesce(F.col("units"), F.lit(0)) == 0).select("orderId").distinct()
-    lines = all_lines.join(zero_units, "orderId", "left_anti")
+    ambiguous = {"ambiguous product": F.col("ambiguous")}
+    resolved, _ = quarantine_orders(resolved_all, ambiguous, "orderId")
+    all_lines = item_lines(resolved_all, docs)
+    unfit = {"no units": (F.coalesce("units", F.lit(0)) == 0) & ~F.col("too_large"), OUT_OF_RANGE: F.col("too_large")}
+    lines = all_lines.drop("too_large").join(
+        rejected_orders((resolved_all, ambiguous), (all_lines, unfit), key="orderId"), "orderId", "left_anti")
 
     states = resolve_states(docs, tables.res_country_state)
     customers = normalize_customers(docs, tables.res_country_state)
-    country_ok = docs.select("orderId", F.col("shipTo.country").isin("US", "CA").alias("country_ok"))
-    checks = (docs.select("orderId")
-              .join(ambiguous.withColumn("amb", F.lit(True)), "orderId", "left")
-              .join(zero_units.withColumn("zero", F.lit(True)), "orderId", "left")
-              .join(country_ok, "orderId", "left")
-              .join(states, "orderId", "left"))
-    reason_list = F.array(
-        F.when(is_true(F.col("amb")), F.lit("ambiguous substitute")),
-        F.when(is_true(F.col("zero")), F.lit("zero units")),
-        F.when(~is_true(F.col("country_ok")), F.lit("unknown country")),
-        F.when(F.col("state_id").isNull(), F.lit("unknown state")))
-    rejects = (checks.select("orderId", F.array_compact(reason_list).alias("reasons"))
-               .where(F.size("reasons") > 0))
+    places = docs.select("orderId", F.col("shipTo.country").alias("country")).join(states, "orderId", "left")
+    rejects = rejected_orders(
+        (resolved_all, ambiguous), (all_lines, unfit),
+        (places, {"unknown country": ~F.coalesce(F.col("country").isin("US", "CA"), F.lit(False)),
+                  "unknown state": F.col("state_id").isNull()}), key="orderId")
 
     headers = order_headers(docs, as_of)
     holds = order_holds(docs, resolved)

@@ -25,9 +25,12 @@ from partsledger.functions import rules
 from partsledger.functions.exprs import is_true, not_true
 from partsledger.functions.skus import with_sku_parts
 from partsledger.operators.costing import historical_unit_cost, stock_unit_cost, variant_templates
+from partsledger.operators.quarantine import OUT_OF_RANGE, reasons_of, too_wide
+from partsledger.session import materialize
 from partsledger.sources.erp import ErpTables
 
 JOBS = ("warehouse", "dropship", "historical")
+MONEY = "decimal(18,2)"
 
 
 def _dec(value, precision: int = 9, scale: int = 6) -> Column:
@@ -175,12 +178,12 @@ def _delivery_aggs() -> list[Column]:
     bad = delivery_line & is_estimate & amount.isNull()
     ok = ~F.coalesce(F.bool_or(bad), F.lit(False))
     total = F.coalesce(F.sum(F.when(delivery_line, amount)), F.lit(0))
-    return [F.when(ok, total).cast("decimal(18,2)").alias("delivery"), ok.alias("parse_ok")]
+    return [F.when(ok, total).cast("decimal(28,2)").alias("delivery"), ok.alias("parse_ok")]
 
 
 def delivery_cost(lines: DataFrame) -> DataFrame:
     """Delivery cost per order from its delivery lines, reading estimated costs from the name."""
-    return lines.groupBy("order_id").agg(*_delivery_aggs())
+    return lines.groupBy("order_id").agg(*_delivery_aggs()).withColumn("delivery", F.col("delivery").try_cast(MONEY))
 
 
 # ---------------------------------------------------------------- margins
@@ -210,11 +213,6 @@ def _trunc_qty(qty: Column) -> Column:
     return F.when(qty >= 0, F.floor(qty)).otherwise(F.ceil(qty)).cast("decimal(14,0)")
 
 
-def _reasons(*flagged: tuple[Column, str]) -> Column:
-    arr = F.array(*[F.when(flag, F.lit(reason)) for flag, reason in flagged])
-    return F.array_sort(F.array_distinct(F.filter(arr, lambda r: r.isNotNull())))
-
-
 def warehouse_costed_lines(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
     """Pending lines with commission, FBA fee, SKU case quantity and stock unit cost."""
     lines = with_commission(pending_lines(tables, denylist), tables.x_marketplace_sku, "warehouse")
@@ -287,7 +285,7 @@ def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Dat
         "order_id", "not_warehouse", "is_dropship", "marketplace", "paid", "date_order", "zero_fee", "no_product",
         "no_unit_cost", "bad_case", "us_fba", "first",
         F.col("gross").alias("gross_raw"),
-        F.when(~F.col("bad_parse"), F.coalesce(F.col("delivery"), F.lit(0))).cast("decimal(18,2)").alias("delivery"),
+        F.when(~F.col("bad_parse"), F.coalesce(F.col("delivery"), F.lit(0))).cast("decimal(28,2)").alias("delivery"),
         (~F.col("bad_parse")).alias("parse_ok"),
         F.when(~F.col("goods_unknown"), F.coalesce(F.col("goods"), F.lit(0))).alias("goods"),
         F.when(F.col("marketplace").isin(list(rules.FBA_CA_MARKETPLACES)), ca_total).alias("ca_fba"),
@@ -298,22 +296,25 @@ def _warehouse_priced(summary: DataFrame) -> DataFrame:
     mk, delivery, paid, goods = F.col("marketplace"), F.col("delivery"), F.col("paid"), F.col("goods")
     fba = mk.isin(list(rules.FBA_US_MARKETPLACES + rules.FBA_CA_MARKETPLACES))
     us = mk.isin(list(rules.FBA_US_MARKETPLACES))
-    fba_total = F.when(us, F.col("us_fba")).otherwise(F.coalesce(F.col("ca_fba"), F.lit(0)))
+    fba_total = F.when(us, F.col("us_fba")).otherwise(F.col("ca_fba"))
+    # The Canadian charge needs the first line's case quantity, whichever line bears the fee.
+    no_case = F.col("bad_case") | (~us & F.col("ca_fba").isNull())
     margin = (F.when(delivery > 0, F.round(goods - delivery, 2) + paid)
               .when(fba, F.round(goods, 2) - fba_total + paid)
-              .otherwise(F.round(goods, 2) + paid)).cast("decimal(18,2)")
+              .otherwise(F.round(goods, 2) + paid))
     note = (F.when(delivery > 0, F.lit(None).cast("string"))
             .when(fba, F.when(F.col("zero_fee"), F.lit("not found FBA Fee")))
             .otherwise(F.lit("without delivery")))
-    reasons = _reasons(
-        (~F.col("parse_ok"), "estimated cost unparsable"),
-        (F.col("no_product"), "no product"),
-        (F.col("no_unit_cost"), "no unit cost"),
-        (fba & ~(F.coalesce(delivery, F.lit(0)) > 0) & F.col("bad_case"), "no case quantity"),
-    )
+    reasons = reasons_of({
+        "estimated cost unparsable": ~F.col("parse_ok"),
+        "no product": F.col("no_product"),
+        "no unit cost": F.col("no_unit_cost"),
+        "no case quantity": fba & ~(F.coalesce(delivery, F.lit(0)) > 0) & no_case,
+        OUT_OF_RANGE: too_wide(margin, MONEY),
+    })
     return summary.where(~F.col("not_warehouse")).select(
         "order_id", "marketplace", "date_order", "gross", "paid",
-        margin.alias("margin"), note.alias("note"), reasons.alias("reasons"))
+        margin.try_cast(MONEY).alias("margin"), note.alias("note"), reasons.alias("reasons"))
 
 
 def warehouse_results(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
@@ -338,11 +339,12 @@ def dropship_results(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataF
         F.bool_or(not_true(F.col("is_delivery")) & F.col("x_unit_cost_stock").isNull()).alias("no_line_cost"))
     delivery, paid, goods = F.col("delivery"), F.col("paid"), F.col("goods")
     margin = (F.when(delivery > 0, F.round(goods - delivery, 2) + paid)
-              .otherwise(F.round(goods, 2) + paid)).cast("decimal(18,2)")
-    reasons = _reasons((~F.col("parse_ok"), "estimated cost unparsable"),
-                       (F.col("no_line_cost"), "no line cost"))
+              .otherwise(F.round(goods, 2) + paid))
+    reasons = reasons_of({"estimated cost unparsable": ~F.col("parse_ok"), "no line cost": F.col("no_line_cost"),
+                          OUT_OF_RANGE: too_wide(margin, MONEY)})
     return (summary.where(F.col("is_dropship"))
-            .select("order_id", "marketplace", "date_order", "gross", "paid", margin.alias("margin"),
+            .select("order_id", "marketplace", "date_order", "gross", "paid",
+                    margin.try_cast(MONEY).alias("margin"),
                     F.lit(None).cast("string").alias("note"), reasons.alias("reasons"))
             .withColumn("ratio", _ratio(F.col("margin"), F.col("gross"), F.col("paid"))))
 
@@ -353,11 +355,17 @@ def dropship_margin(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFr
             .select("order_id", "margin", "note", "ratio"))
 
 
+def margin_results(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
+    """Every order of the warehouse and dropship jobs: order_id, job, marketplace, date_order, margin, note, ratio
+    and the reasons why it cannot be priced, if any."""
+    columns = ["order_id", "job", "marketplace", "date_order", "margin", "note", "ratio", "reasons"]
+    return (warehouse_results(tables, denylist).withColumn("job", F.lit("warehouse")).select(columns).unionByName(
+        dropship_results(tables, denylist).withColumn("job", F.lit("dropship")).select(columns)))
+
+
 def margin_quarantine(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
     """(order, job) pairs that a margin job cannot price, with every reason."""
-    wh = warehouse_results(tables, denylist).select("order_id", F.lit("warehouse").alias("job"), "reasons")
-    ds = dropship_results(tables, denylist).select("order_id", F.lit("dropship").alias("job"), "reasons")
-    return wh.unionByName(ds).where(F.size("reasons") > 0)
+    return margin_results(tables, denylist).where(F.size("reasons") > 0).select("order_id", "job", "reasons")
 
 
 def margin_audit(tables: ErpTables) -> DataFrame:
@@ -377,17 +385,17 @@ def margin_audit(tables: ErpTables) -> DataFrame:
         (F.col("margin") - F.col("stored")).cast("decimal(19,2)").alias("difference"))
 
 
-def historical_margin(tables: ErpTables, materialize: bool = True) -> DataFrame:
+def historical_margin(tables: ErpTables, cut_lineage: bool = True) -> DataFrame:
     """Margin of every pending order with lines at the purchase price in force on its date.
 
     The pending lines feed both the as-of price lookup (by product and date)
-    and the margin itself; with ``materialize`` they are checkpointed once (to
-    the folder named by ``spark.checkpoint.dir``), so the order lines are read
-    once. Pending lines are the unpriced backlog, a small part of all lines.
+    and the margin itself; with ``cut_lineage`` they are written once (to the
+    folder named by ``spark.checkpoint.dir``), so the order lines are read once.
+    Pending lines are the unpriced backlog, a small part of all lines.
     """
     lines = with_commission(pending_lines(tables), tables.x_marketplace_sku, "historical")
-    if materialize:
-        lines = lines.checkpoint(eager=True)
+    if cut_lineage:
+        lines = materialize(lines, "historical_lines")
     costs = historical_unit_cost(
         lines.select("line_id", "product_id", "date_order", F.col("price_unit").alias("own_price")), tables)
     costed = lines.join(costs, "line_id", "left")
@@ -400,17 +408,14 @@ def historical_margin(tables: ErpTables, materialize: bool = True) -> DataFrame:
     f, q = F.col("first.f"), F.col("first.q")
     margin = (F.when(delivery > 0, F.round(goods - delivery, 2) + paid)
               .when(f != 0, F.round(goods, 2) - F.round(f * _trunc_qty(q), 2) + paid)
-              .otherwise(F.round(goods, 2) + paid)).cast("decimal(18,2)")
+              .otherwise(F.round(goods, 2) + paid)).try_cast(MONEY)
     note = F.when(~(delivery > 0) & (f == 0), F.lit("not found FBA Fee"))
     return summary.where(F.col("parse_ok")).select("order_id", margin.alias("margin"), note.alias("note"))
 
 
 def margin_by_marketplace_month(tables: ErpTables) -> DataFrame:
     """Order count, margin total and mean ratio per marketplace, month and margin job."""
-    wh = warehouse_results(tables).where(F.size("reasons") == 0).withColumn("job", F.lit("warehouse"))
-    ds = dropship_results(tables).where(F.size("reasons") == 0).withColumn("job", F.lit("dropship"))
-    cols = ["order_id", "marketplace", "date_order", "job", "margin", "ratio"]
-    both = wh.select(cols).unionByName(ds.select(cols))
+    both = margin_results(tables).where(F.size("reasons") == 0)
     return (both.groupBy("marketplace", F.to_date(F.date_trunc("month", "date_order")).alias("month"), "job")
             .agg(F.count("*").alias("orders"), F.sum("margin").cast("decimal(28,2)").alias("margin"),
                  F.avg("ratio").alias("mean_ratio")))
@@ -434,15 +439,15 @@ def nest_order_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
 
 
-def pending_scope(tables: ErpTables, materialize: bool = True) -> ErpTables:
+def pending_scope(tables: ErpTables, cut_lineage: bool = True) -> ErpTables:
     """The bundle with sale_order_line cut down to the lines of pending orders.
 
     Every margin job only looks at those lines, so jobs that run several
-    margin jobs read the line table once; with ``materialize`` the cut is
-    checkpointed (to the folder named by ``spark.checkpoint.dir``).
+    margin jobs read the line table once; with ``cut_lineage`` the cut is
+    written (to the folder named by ``spark.checkpoint.dir``).
     """
     pending = pending_orders(tables.sale_order).select("order_id")
     lines = tables.sale_order_line.join(pending, "order_id", "left_semi")
-    if materialize:
-        lines = lines.checkpoint(eager=True)
+    if cut_lineage:
+        lines = materialize(lines, "pending_lines")
     return tables.replace(sale_order_line=lines)

@@ -68,7 +68,7 @@ def resolve_products(spark: SparkSession, source: str) -> DataFrame:
 
 
 def order_lines(spark: SparkSession, source: str) -> DataFrame:
-    return _run(spark, source).lines.drop("product_tmpl_id", "part")
+    return _run(spark, source).lines.drop("product_tmpl_id", "part", "price_total")
 
 
 def order_holds(spark: SparkSession, source: str) -> DataFrame:

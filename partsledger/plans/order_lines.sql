@@ -8,4 +8,4 @@ SELECT orderId, item_index, product_id, units,
        AS DECIMAL(18,2)) AS price_unit,
   CAST(floor(date_diff('second', od, sd) / 86400) AS INTEGER) AS lead_days, CAST(3 AS BIGINT) AS route_id,
   CASE WHEN store IN (208908, 208909) AND country IS NOT NULL THEN lik END AS line_item_key
-FROM l WHERE orderId NOT IN (SELECT orderId FROM zero)
+FROM l WHERE orderId NOT IN (SELECT orderId FROM zero UNION SELECT orderId FROM res WHERE ambiguous)

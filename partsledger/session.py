@@ -50,6 +50,12 @@ def build_session(master: str | None = None, app_name: str = "partsledger",
     return builder.getOrCreate()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """(file system, path) of ``path``, be it on a local disk, HDFS or an object store."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts, streaming state and other intermediate tables.
 

@@ -108,7 +108,7 @@ def test_order_sets(run):
     created = _rows(run.created)
     assert set(created) == {1, 2, 3, 4}
     rejects = {r["orderId"]: r["reasons"] for r in run.rejects.collect()}
-    assert rejects == {5: ["ambiguous substitute"], 10: ["unknown country", "unknown state"], 11: ["zero units"]}
+    assert rejects == {5: ["ambiguous product"], 10: ["unknown country", "unknown state"], 11: ["no units"]}
 
 
 def test_lines_holds_and_shortfall(run):

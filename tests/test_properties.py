@@ -13,7 +13,6 @@ from results import assert_same_rows, data_dir, spark_rows
 from partsledger.operators import costing, margin, writeback
 from partsledger.plans import runs
 from partsledger.sources.erp import load_tables
-from partsledger.sources.schemas import ERP_SCHEMAS
 
 
 def test_warehouse_and_dropship_orders_are_disjoint(spark):
@@ -51,20 +50,13 @@ def test_margins_ignore_row_order_and_partitioning(spark, seed, parts):
 
 def test_writeback_twice_changes_nothing(spark, scratch_dir):
     t = load_tables(spark, data_dir("sf0.01"))
-    orders, lines = writeback.margin_writeback(t)
-    first = os.path.join(scratch_dir, "first")
-    orders.write.parquet(os.path.join(first, "sale_order.parquet"))
-    lines.write.parquet(os.path.join(first, "sale_order_line.parquet"))
-    again = t.replace(sale_order=spark.read.schema(ERP_SCHEMAS["sale_order"]).parquet(
-                          os.path.join(first, "sale_order.parquet")),
-                      sale_order_line=spark.read.schema(ERP_SCHEMAS["sale_order_line"]).parquet(
-                          os.path.join(first, "sale_order_line.parquet")))
-    orders2, lines2 = writeback.margin_writeback(again)
-    assert_same_rows(spark_rows(orders2), spark_rows(again.sale_order))
-    assert_same_rows(spark_rows(lines2), spark_rows(again.sale_order_line))
+    results, once = runs.write_margins(t, os.path.join(scratch_dir, "first"))
+    _, twice = runs.write_margins(once, os.path.join(scratch_dir, "second"))
+    assert_same_rows(spark_rows(twice.sale_order), spark_rows(once.sale_order))
+    assert_same_rows(spark_rows(twice.sale_order_line), spark_rows(once.sale_order_line))
     # Priced orders are stored as text with two decimals and an optional note.
-    stored = {r["id"]: r["x_marginality"] for r in orders.collect()}
-    priced = {r["order_id"]: r for r in writeback.priced_orders(t).collect()}
+    stored = {r["id"]: r["x_marginality"] for r in once.sale_order.collect()}
+    priced = {r["order_id"]: r for r in writeback.priced_orders(results).collect()}
     some = next(iter(priced.values()))
     text = f"{some['margin']:.2f}" + (f" {some['note']}" if some["note"] else "")
     assert stored[some["order_id"]] == text
@@ -99,7 +91,7 @@ def test_intake_writes_consistent_records(spark, scratch_dir):
 
 def test_back_office_run_counts_match_the_jobs(spark, scratch_dir):
     t = load_tables(spark, data_dir("sf0.01"))
-    steps = dict(runs.back_office_run(t, os.path.join(scratch_dir, "night")))
+    steps = runs.back_office_run(t, os.path.join(scratch_dir, "night"))
     created, after = runs.write_intake(t, os.path.join(scratch_dir, "intake"))
     assert steps["intake"] == created.count()
     assert steps["warehouse_margin"] == margin.warehouse_margin(after).count()

@@ -16,7 +16,8 @@ from partsledger.operators import reports
 from partsledger.sources.erp import load_tables
 from partsledger.sources.feed import land_as_json, scan_order_feed
 from partsledger.sources.sheets import VENDOR_PRICE_LAYOUT, scan_sheets
-from partsledger.sources.sinks import append_records, apply_patch, export_report, read_report
+from partsledger.sources.sinks import apply_patch, export_report, read_report, with_new_ids
+from partsledger.sources.versions import append_version, patch_version, read_version
 
 
 def test_sales_by_state_csv_round_trip(spark, scratch_dir):
@@ -46,11 +47,32 @@ def test_apply_patch_blank_cells_and_last_row(spark):
     assert got == [(1, "x", 7), (2, "b", 20)]
 
 
-def test_append_records_rejects_clashing_ids(spark):
-    target = spark.createDataFrame([(1, "a")], "id long, name string")
-    assert append_records(target, spark.createDataFrame([(2, "b")], "id long, name string")).count() == 2
-    with pytest.raises(ValueError):
-        append_records(target, spark.createDataFrame([(1, "c")], "id long, name string"))
+def test_clashing_ids_are_hashed_again_in_a_repeatable_way(spark):
+    rows = spark.createDataFrame([(f"order {i}", i) for i in range(12)], "number string, n int")
+    taken = spark.createDataFrame([(3,), (5,), (5,)], "id long")
+    # Only sixteen ids exist, so clashes among the rows and with taken ids are certain.
+    ids = [dict(with_new_ids(rows.orderBy(order), "test", ["number"], taken, distinct=16).select("number", "id").collect())
+           for order in ("n", "number")]
+    assert ids[0] == ids[1]
+    assert len(set(ids[0].values())) == 12 and not {3, 5} & set(ids[0].values())
+
+
+def test_patches_and_appends_rewrite_only_the_files_concerned(spark, scratch_dir):
+    schema = "id long, name string, qty int"
+    first, second, third = (os.path.join(scratch_dir, name) for name in ("a b", "second", "third"))
+    spark.range(1000).selectExpr("id", "'old' name", "0 qty").repartitionByRange(10, "id").write.parquet(first)
+    table = read_version(spark, first, spark.read.parquet(first).schema)
+    patch = spark.createDataFrame([(5, "new", None), (7, None, 9), (-1, "ghost", 1)], schema)
+    patched = read_version(spark, patch_version(table, patch, ["id"], second), table.schema)
+    assert len(set(patched.inputFiles()) & set(table.inputFiles())) == 9
+    assert patched.count() == 1000
+    assert sorted(map(tuple, patched.where("name = 'new' or qty > 0").collect())) == [(5, "new", 0), (7, "old", 9)]
+    assert table.where("name = 'new'").count() == 0
+
+    added = read_version(spark, append_version(patched, patch.limit(1), third), table.schema)
+    assert set(patched.inputFiles()) < set(added.inputFiles()) and added.count() == 1001
+    same = read_version(spark, patch_version(added, patch.limit(0), ["id"], third + "-same"), table.schema)
+    assert sorted(same.inputFiles()) == sorted(added.inputFiles())
 
 
 def test_scan_sheets_positions_blanks_and_bad_numbers(spark, scratch_dir):
