@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from partsledger.functions import rules
-from partsledger.functions.exprs import is_true, not_true
+from partsledger.functions.exprs import first_variant, is_true, not_true
 from partsledger.operators.costing import variant_templates
 from partsledger.sources.erp import ErpTables
+from partsledger.sources.sinks import hashed_id
 
 # (level, chemical, heavy, po_box, zone, in_zone, rank, service, signature threshold); None matches anything,
 # a NULL threshold never asks for a signature.
@@ -185,28 +186,47 @@ def shipping_decision(tables: ErpTables) -> DataFrame:
         F.array_sort(F.collect_list("o")).alias("opts"))
     q = F.col("q")
     cheaper = F.filter("opts", lambda o: (o["half_price"] > 0) & (o["half_price"] * 2 < q["price"]))
-    parcel = F.try_element_at(cheaper, F.lit(-1))["delivery_name"]
+    parcel = F.try_element_at(cheaper, F.lit(-1))
     halves = half_parcel(tables).select("order_id", "can_halve")
     paid = tables.sale_order.select(F.col("id").alias("order_id"),
                                     F.coalesce("x_customer_delivery_paid", F.lit(0)).alias("paid"))
     j = per_order.join(paid, "order_id", "left").join(halves, "order_id", "left")
     decision = (F.when(q["quote_id"].isNull(), F.lit("no_rate"))
                 .when(q["price"] - F.col("paid") >= rules.BIG_SHIPPING_GAP, F.lit("big_shipping"))
-                .when(is_true(F.col("can_halve")) & parcel.isNotNull(), F.lit("two_parcels"))
+                .when(is_true(F.col("can_halve")) & parcel["delivery_name"].isNotNull(), F.lit("two_parcels"))
                 .otherwise(F.lit("confirm")))
     return j.select("order_id", decision.alias("decision"), q["delivery_name"].alias("service"),
-                    q["price"].alias("price"), F.when(decision == "two_parcels", parcel).alias("parcel_service"),
-                    q["quote_id"].alias("quote_id"))
-
-
-def shipping_actions(decisions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(delivery lines to add, orders to confirm): every decision but no_rate
-    adds its quote as a delivery line; only 'confirm' orders are confirmed."""
-    lines = decisions.where(F.col("decision") != "no_rate").select(
-        "order_id", F.col("service").alias("name"), F.col("price").alias("price_unit"),
-        F.lit(True).alias("is_delivery"), "quote_id")
-    confirm = decisions.where(F.col("decision") == "confirm").select("order_id")
-    return lines, confirm
+                    q["price"].alias("price"), F.when(decision == "two_parcels", parcel["delivery_name"]).alias("parcel_service"),
+                    F.when(decision == "two_parcels", parcel["half_price"] * 2).alias("parcel_price"))
+
+
+def order_changes(decisions: DataFrame, orders: DataFrame) -> DataFrame:
+    """What decisions change on orders that are not confirmed yet (id, state, x_reason, note): one that can ship is
+    confirmed, others say why they wait. A NULL keeps the stored value."""
+    open_ = orders.where(F.col("state").isin("draft", "sent")).select(F.col("id").alias("order_id"))
+    decision = F.col("decision")
+    advice = F.concat(F.lit("It is cheaper to send in two parcels using delivery "), F.col("parcel_service"),
+                      F.lit(", the price will be "), F.col("parcel_price").cast("decimal(20,2)").cast("string"))
+    return decisions.join(open_, "order_id").select(
+        F.col("order_id").alias("id"), F.when(decision == "confirm", F.lit("sale")).alias("state"),
+        F.when(decision == "big_shipping", decision).alias("x_reason"),
+        F.when(decision == "two_parcels", advice).alias("note"))
+
+
+def delivery_lines(decisions: DataFrame, tables: ErpTables, as_of: str | None = None) -> DataFrame:
+    """The delivery lines to add to orders that are not confirmed yet: one for each order with a quote, for the
+    service product without a code. An order's line has an id of its own, so one that is there already is not
+    added again."""
+    orders = tables.sale_order.where(F.col("state").isin("draft", "sent")).select(
+        F.col("id").alias("order_id"), F.col("partner_id").alias("order_partner_id"))
+    charge = tables.product_template.where((F.col("type") == "service") & F.col("default_code").isNull()).agg(
+        F.min_by(first_variant(F.col("product_variant_ids")), "id").alias("product_id"))
+    lines = (decisions.where(F.col("service").isNotNull()).join(orders, "order_id").join(F.broadcast(charge))
+             .withColumn("id", hashed_id("delivery_line", "order_id")))
+    return lines.join(tables.sale_order_line.select("id"), "id", "left_anti").select(
+        "id", "order_id", "order_partner_id", "product_id", F.col("service").alias("name"), F.lit(True).alias("is_delivery"),
+        F.col("price").alias("price_unit"), F.col("price").alias("price_total"), F.lit(1).alias("product_uom_qty"),
+        F.lit(0).alias("customer_lead"), F.lit(as_of or rules.DEFAULT_AS_OF).cast("timestamp_ntz").alias("create_date"))
 
 
 def rate_requests(tables: ErpTables) -> DataFrame:

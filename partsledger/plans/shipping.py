@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partsledger.operators import shipping
+from partsledger.session import materialize, new_folder
 from partsledger.sources.erp import load_tables
+from partsledger.sources.outbox import put
 
 
 def shipping_zones(spark: SparkSession, source: str) -> DataFrame:
@@ -26,11 +28,12 @@ def cheapest_rate(spark: SparkSession, source: str) -> DataFrame:
 
 
 def shipping_decision(spark: SparkSession, source: str) -> DataFrame:
-    return shipping.shipping_decision(load_tables(spark, source)).drop("quote_id")
+    return shipping.shipping_decision(load_tables(spark, source)).drop("parcel_price")
 
 
 def rate_requests(spark: SparkSession, source: str) -> DataFrame:
-    return shipping.rate_requests(load_tables(spark, source))
+    """Writes the quote requests to a fresh outbox under the shared folder and returns them."""
+    return write_rate_requests(spark, source, new_folder(spark, "rate_requests"))
 
 
 def carrier_services(spark: SparkSession, source: str) -> DataFrame:
@@ -38,9 +41,10 @@ def carrier_services(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_rate_requests(spark: SparkSession, source: str, outbox: str) -> DataFrame:
-    """Writes one JSON quote request per line to ``outbox`` and returns the requests."""
+    """Adds one JSON quote request for each order and service to ``outbox``, unless it had it before, and returns
+    the requests."""
     t = load_tables(spark, source)
-    requests = shipping.rate_requests(t)
+    requests = materialize(shipping.rate_requests(t), "rate_requests")
     docs = shipping.rate_request_documents(requests, shipping.carrier_services(t.delivery_prices))
-    docs.select("request").write.mode("errorifexists").text(outbox)
+    put(docs, outbox, ["order_id", "delivery_name"], "request")
     return requests

@@ -40,6 +40,8 @@ def scan_sheets(spark: SparkSession, path: str | Sequence[str],
     names = [n for n, _ in layout] + ["row_no"]
     schema = StructType([StructField(n, StringType(), True) for n in names])
     raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+           # Cells hold inch marks, which a sheet doubles, and line breaks.
+           .option("escape", '"').option("multiLine", True)
            .csv(path if isinstance(path, str) else list(path))
            .withColumn("_file", F.col("_metadata.file_path")))
     return sheet_frame(raw, layout)

@@ -3,10 +3,14 @@ made up for the tests."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
-from builders import D, T0, snapshot
+from builders import D, T0, frame, snapshot
 from partsledger.operators import shipping
+from partsledger.plans import runs
 
 STATES = [dict(id=1, name="Ohio", code="OH", country_id=233), dict(id=2, name="Texas", code="TX", country_id=233)]
 
@@ -83,6 +87,21 @@ def test_decisions(tables):
     assert d[3]["decision"] == "big_shipping" and d[3]["price"] == D(105)
     assert d[4]["decision"] == "two_parcels" and d[4]["parcel_service"] == "Amazon UPS Ground"
     assert d[1]["decision"] == "no_rate" and d[1]["service"] is None
-    lines, confirm = shipping.shipping_actions(shipping.shipping_decision(tables))
-    assert {r["order_id"] for r in lines.collect()} == {3, 4}
-    assert confirm.count() == 0
+
+
+def test_decisions_are_acted_on_once(tables, spark, scratch_dir):
+    charge = dict(id=99, name="delivery", active=True, type="service", product_variant_ids=[990], write_date=T0,
+                  purchased_product_qty=D(0), weight_uom_name="lb")
+    draft = tables.replace(sale_order=tables.sale_order.withColumn("state", F.lit("draft")),
+                           product_template=tables.product_template.unionByName(frame(spark, "product_template", [charge])))
+    decisions, once = runs.write_shipping(draft, os.path.join(scratch_dir, "once"))
+    orders = {r["id"]: r for r in once.sale_order.collect()}
+    assert orders[3]["x_reason"] == "big_shipping" and orders[3]["state"] == "draft"
+    assert orders[4]["note"].startswith("It is cheaper to send in two parcels using delivery Amazon UPS Ground, the price will be ")
+    assert orders[1]["state"] == "draft" and orders[1]["x_reason"] is None
+    quoted = {r["order_id"]: r["price"] for r in decisions.collect() if r["price"] is not None}
+    added = once.sale_order_line.join(draft.sale_order_line.select("id"), "id", "left_anti").collect()
+    assert {r["order_id"]: r["price_total"] for r in added} == quoted and len(added) == len(quoted) >= 2
+    assert {r["product_id"] for r in added} == {990}
+    _, twice = runs.write_shipping(once, os.path.join(scratch_dir, "twice"))
+    assert twice.sale_order_line.count() == once.sale_order_line.count()

@@ -15,7 +15,7 @@ from partsledger.functions.search import first_per_key, search_records
 from partsledger.operators import reports
 from partsledger.sources.erp import load_tables
 from partsledger.sources.feed import land_as_json, scan_order_feed
-from partsledger.sources.sheets import VENDOR_PRICE_LAYOUT, scan_sheets
+from partsledger.sources.sheets import PACKAGE_QTY_LAYOUT, VENDOR_PRICE_LAYOUT, scan_sheets
 from partsledger.sources.sinks import apply_patch, export_report, read_report, with_new_ids
 from partsledger.sources.versions import append_version, patch_version, read_version
 
@@ -89,6 +89,17 @@ def test_scan_sheets_positions_blanks_and_bad_numbers(spark, scratch_dir):
     assert got[2]["name"] is None and got[2]["weight"] is None and got[2]["price"] is None
 
 
+def test_sheet_cells_with_inch_marks_commas_and_line_breaks(spark, scratch_dir):
+    import csv
+
+    names = ['5" hose, black', "two\nlines", 'ends in a mark 3/4"', "plain"]
+    path = os.path.join(scratch_dir, "sheet.csv")
+    with open(path, "w", newline="") as file:
+        csv.writer(file).writerows([["rule_name", "qty_multiple"], *([name, n] for n, name in enumerate(names))])
+    rows = scan_sheets(spark, path, PACKAGE_QTY_LAYOUT).orderBy("row_no").collect()
+    assert [(r.rule_name, r.qty_multiple) for r in rows] == [(name, n) for n, name in enumerate(names)]
+
+
 def test_search_records_operators(spark):
     df = spark.createDataFrame(
         [(1, "Alpha", [5, 6], 3), (2, "beta", [], None), (3, None, None, 7)], "id long, name string, routes array<long>, n int")
@@ -118,8 +129,10 @@ def test_rate_request_outbox_round_trip(spark, scratch_dir):
 
     outbox = os.path.join(scratch_dir, "rate_requests")
     requests = write_rate_requests(spark, data_dir("sf0.01"), outbox)
-    docs = [json.loads(r["value"]) for r in spark.read.text(outbox).collect()]
+    docs = [json.loads(r["value"]) for r in spark.read.text(f"{outbox}/requests/*").collect()]
     assert len(docs) == requests.count() > 0
+    write_rate_requests(spark, data_dir("sf0.01"), outbox)  # a second run adds none
+    assert spark.read.text(f"{outbox}/requests/*").count() == len(docs)
     assert all(d["packageCode"] == "package" and d["weight"]["units"] == "pounds" for d in docs)
     assert {d["toCountry"] for d in docs} <= {"US", "CA"}
 
@@ -127,14 +140,15 @@ def test_rate_request_outbox_round_trip(spark, scratch_dir):
 def test_price_outbox_and_report_export(spark, scratch_dir):
     import json
 
-    from partsledger.operators.catalog import walmart_price_feed, write_outbox
+    from partsledger.operators.catalog import walmart_price_feed
+    from partsledger.sources.outbox import put
     from partsledger.plans.reports import export_purchase_report
     from partsledger.operators.reports import PURCHASE_REPORT_HEADERS
 
     # A made-up listing-price sheet.
     sheet = spark.createDataFrame([("PS4-ACM-1-WH", D("19.99"), "s.csv", 1), ("PS4-ACM-2-WH", None, "s.csv", 2)],
                                   "sku string, price decimal(18,2), file string, row_no long")
-    path = write_outbox(walmart_price_feed(sheet), os.path.join(scratch_dir, "walmart"))
+    path = put(walmart_price_feed(sheet), os.path.join(scratch_dir, "walmart"), ["file", "row_no"]) + "/requests/*"
     docs = sorted((json.loads(r["value"]) for r in spark.read.text(path).collect()), key=lambda d: d["sku"])
     assert docs[0]["pricing"][0]["currentPrice"] == {"currency": "USD", "amount": 19.99}
     report = export_purchase_report(spark, data_dir("sf0.01"), os.path.join(scratch_dir, "purchase"))
