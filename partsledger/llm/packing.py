@@ -90,8 +90,10 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
                     rows.append((doc_id, n, at // 4, len(part) // 4, zlib.crc32(part), part)[:6 if with_ids else 5])
             yield pd.DataFrame(rows, columns=[f.split()[0] for f in schema.split(", ")])
 
-    schema = PIECES + ", ids binary" * with_ids
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    # Ids travel as text, as numbers beside a NULL would be rounded.
+    schema = PIECES.replace("doc_id long", "doc_id string") + ", ids binary" * with_ids
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(cut, schema)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -209,9 +211,11 @@ def packed(piece_table: DataFrame, capacity: int = 2048, group: int = 8192) -> D
             offset[members] = np.cumsum(lengths[members]) - lengths[members]
         return rows.drop(columns="pack_group").assign(sequence_id=sequence, offset=offset)
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in piece_table.schema)
-    dealt = piece_table.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInPandas(pack, f"{columns}, sequence_id long, offset long")
+    dealt = piece_table.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups))).withColumn(
+        "doc_id", F.col("doc_id").cast("string"))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.drop("pack_group").schema)
+    return (dealt.groupBy("pack_group").applyInPandas(pack, f"{columns}, sequence_id long, offset long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048) -> DataFrame:

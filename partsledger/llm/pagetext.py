@@ -14,6 +14,7 @@ from __future__ import annotations
 import html as references
 import math
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,22 +24,29 @@ from pyspark.sql import functions as F
 
 from partsledger.llm.corpus import corpus_table
 
+#: No tag runs past the next "<" outside quotes, so that broken ones are passed in linear time. Quotes count after
+#: an equals sign only.
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<end>/?)(?P<name>[a-z][\w:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>
-      | <[!?/][^>]*>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
+      | <(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^<>]*>.*?(?:</(?P=raw)\s*>|\Z)
+      | <(?P<end>/?)(?P<name>[a-z][\w:-]*)(?P<attributes>(?:=\s*(?:"[^"]*"|'[^']*')|[^<>])*+)>
+      | <[!?/][^<>]*>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Elements that mark the content of a page.
 CONTENT = {"article", "main"}
 #: Elements that are never article text. A header is one outside the content only.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
-#: Words in an element's class, id or role that say the same.
+#: What a form around a whole page holds, as opposed to one to fill in.
+FORM_MARKS = re.compile(r"<(?:(article|main|h1)\b|/form\b)", re.IGNORECASE)
+#: Classes, ids and roles that say the same: these words, alone or with words for places and parts.
 ASIDE_WORDS = re.compile(
     "ads?|advert|adverts|advertisement|advertising|banner|breadcrumb|breadcrumbs|comment|comments|consent|cookie|"
     "cookies|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|notices|popup|promo|related|replies|"
     "share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget")
+PART_WORDS = re.compile(
+    "area|bar|block|bottom|box|container|content|footer|global|header|inner|item|items|left|links|list|main|page|post|"
+    "posts|right|section|site|top|wrap|wrapper|[0-9]*")
 #: Elements that stand within a line of text; all others begin and end a block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -49,6 +57,12 @@ TAG_COST = 0.05
 ARTICLE_LEAST = 1.0  # a word's smallest weight in an article, outside asides; more than the tags around it cost
 
 
+def _names_aside(words: list[str]) -> bool:
+    """Whether a class such as ``cookie-banner`` or ``site-footer`` names an aside; ``has-sidebar`` does not."""
+    asides = [bool(ASIDE_WORDS.fullmatch(w)) for w in words]
+    return any(asides) and all(aside or PART_WORDS.fullmatch(w) for aside, w in zip(asides, words))
+
+
 class Element:
     """An open element: its name, what it and its ancestors add up to, and its words so far.
 
@@ -57,8 +71,10 @@ class Element:
 
     __slots__ = ("name", "features", "counted", "weight", "content", "article", "aside", "words")
 
-    def __init__(self, name: str, attributes: str, parent: Element | None, weights: dict[str, float]):
-        marked = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z0-9]+", "".join(m.groups("")).lower())}
+    def __init__(self, name: str, attributes: str, parent: Element | None, weights: dict[str, float], wraps: bool = False):
+        names = {w for m in NAMED.finditer(attributes) for w in "".join(m.groups("")).lower().split()}
+        parts = [re.split(r"[^a-z0-9]+", w) for w in names]
+        marked = {w for words in parts for w in words}
         self.name, self.features = name, [name, *("." + w for w in sorted(marked) if w)]
         before = parent.counted if parent else frozenset()
         new = [f for f in self.features if f in weights and f not in before]
@@ -67,8 +83,8 @@ class Element:
         self.content = name in CONTENT or bool(parent and parent.content)
         self.article = name == "article" or bool(parent and parent.article)
         page = name in ("html", "body") or name in CONTENT  # these name the kind of page, not of element
-        self.aside = bool(parent and parent.aside) or name in ASIDE or name == "header" and not self.content or (
-            not page and any(ASIDE_WORDS.fullmatch(w) for w in marked))
+        self.aside = bool(parent and parent.aside) or name in ASIDE and not wraps or (
+            name == "header" and not self.content) or not page and any(map(_names_aside, parts))
         self.words = [0, 0]
 
 
@@ -80,6 +96,7 @@ def walk(page: str, weights: dict[str, float], closed=lambda element: None) -> I
     """
     root = Element("", "", None, weights)
     open_, names, at = [root], Counter(), 0
+    forms = [(m.start(), bool(m[1])) for m in FORM_MARKS.finditer(page)]
 
     def leave() -> None:
         element = open_.pop()
@@ -104,7 +121,9 @@ def walk(page: str, weights: dict[str, float], closed=lambda element: None) -> I
         if not tag["end"]:
             if name == "p" and open_[-1].name == "p":
                 leave()
-            element = Element(name, tag["attributes"], open_[-1], weights)
+            # A form that holds a heading or an article before it ends is there for the page's sake.
+            nearest = bisect(forms, (at,)) if name == "form" else len(forms)
+            element = Element(name, tag["attributes"], open_[-1], weights, nearest < len(forms) and forms[nearest][1])
             if name not in VOID:
                 open_.append(element)
                 names[name] += 1

@@ -74,3 +74,32 @@ def test_main_text_in_nested_wrappers_and_link_lists_of_other_templates(spark):
         assert pagetext.main_text(f"<body>{menu}{nested}{menu}", weights) == "Title\nSome text\nand more"
         assert pagetext.main_text(f"<body>{menu}<article>{links}{nested}{links}</article>{menu}", weights) == (
             f"{listed}\nTitle\nSome text\nand more\n{listed}")
+
+
+def test_pages_without_marked_articles_wrapped_ones_and_broken_tags():
+    import time
+
+    wrapper = "<div class=wrap>"
+    text = "\n".join(f"Paragraph {n} tells of {'many things and ' * n}more." for n in range(1, 9))
+    body = "<h1>Heading</h1>" + "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    menu = "<ul class=menu>" + "<li><a href=/>A link</a></li>" * 20 + "</ul>"
+    page = f"<body>{menu}<article>{body}</article><div class=promo>Buy {'now ' * 30}</div>{menu}"
+    counts = {}
+    for feature, content, other in pagetext.word_counts(page):
+        counts[feature] = (content, other)
+    weights = {"": 1.0, "ul": -2.0, "li": -2.0, "a": -2.0, "p": 2.0, "h1": 2.0} | {
+        "<" + tag: -0.05 for tag in ("ul", "li", "a") if "<" + tag in counts}
+    want = "Heading\n" + text
+    assert pagetext.main_text(page, weights) == want
+    for start in ('<div class="content has-sidebar">', "<div class=no-comments>", "<form action=/page>", wrapper):
+        end = "</form>" if "form" in start else "</div>"
+        assert pagetext.main_text(page.replace("<article>", f"{start}<article>").replace("</article>", f"</article>{end}"),
+                                  weights) == want
+        # Without the mark, the scores alone find the text.
+        assert pagetext.main_text(page.replace("<article>", start).replace("</article>", end), weights) == want
+    assert pagetext.main_text("<article><p class=share-price title=don't>It rose</article>", weights) == "It rose"
+    assert pagetext.main_text("<article><p>Text<form><p>Your name</form><div class=cookie-banner>OK?</div>", weights) == "Text"
+    for broken in ("<a ", "<script ", "<!", "<a b='"):
+        began = time.monotonic()
+        pagetext.main_text(broken * (1_000_000 // len(broken)), weights)
+        assert time.monotonic() - began < 5

@@ -64,3 +64,9 @@ def test_packed_pieces_are_whole_documents_with_their_end(spark):
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
         assert (sequence.offset == sequence.length.cumsum() - sequence.length).all() and sequence.length.sum() <= 16
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_large_ids_stay_exact_beside_a_missing_one(spark):
+    large = (1 << 53) + 1
+    docs = spark.createDataFrame([(large, "some words"), (None, "more words"), (-large, None)], "doc_id long, text string")
+    assert {r.doc_id for r in packing.pack_documents(docs.coalesce(1)).collect()} == {large, None, -large}
