@@ -44,3 +44,22 @@ def duplicate_customers(partners: DataFrame) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     return groups.join(sizes, "component").select(
         F.col("node").alias("partner_id"), F.col("component").alias("group_id"), "size")
+
+
+def merged_partners(partners: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row for each group of ``duplicate_customers``, and for each partner in none: the lowest id and its name,
+    the email and phone of the lowest id that has one, and the number of records."""
+    def first_filled(column: str) -> Column:
+        filled = F.when(~F.col(column).rlike(r"^\s*$"), F.col("id"))
+        return F.coalesce(F.min_by(column, filled), F.min_by(column, "id")).alias(column)
+
+    rows = partners.select("id", "name", "email", "phone").join(
+        groups.select(F.col("partner_id").alias("id"), "group_id"), "id", "left")
+    return rows.groupBy(F.coalesce("group_id", "id").alias("partner_id")).agg(
+        F.min_by("name", "id").alias("name"), first_filled("email"), first_filled("phone"), F.count("*").alias("records"))
+
+
+def moved_references(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
+    """(id, ``column``): the rows that refer to a partner which is merged into another, with that one."""
+    moved = groups.where("partner_id <> group_id").select(F.col("partner_id").alias(column), "group_id")
+    return rows.select("id", column).join(moved, column).select("id", F.col("group_id").alias(column))

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partsledger.functions import rules
@@ -360,6 +360,31 @@ def stock_shortfall(lines: DataFrame, quants: DataFrame) -> DataFrame:
             .agg(F.bool_or(short_line).alias("short")))
 
 
+def stock_allocation(run: IntakeFrames, quants: DataFrame) -> DataFrame:
+    """How far free stock covers the lines of created orders, the oldest order first.
+
+    What earlier lines asked for is summed by product and day first, so the lines of a product that sells a lot
+    are ordered within a day only."""
+    created = run.headers.join(run.created.select("orderId"), "orderId", "left_semi").select("orderId", "date_order")
+    stock = free_stock(quants).select("product_id", F.greatest(F.floor("free"), F.lit(0)).alias("stock"))
+    asked = F.greatest(F.coalesce("units", F.lit(0)), F.lit(0)).cast("bigint")
+    day = F.coalesce(F.to_date("date_order"), F.lit("9999-12-31").cast("date"))
+    lines = (run.lines.select("orderId", "item_index", "product_id", "units").join(created, "orderId")
+             .withColumn("asked", asked).withColumn("day", day))
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = lines.groupBy("product_id", "day").agg(F.sum("asked").alias("n")).select(
+        "product_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("days_before"))
+    same_day = (Window.partitionBy("product_id", "day").orderBy(F.asc_nulls_last("date_order"), "orderId", "item_index")
+                .rowsBetween(Window.unboundedPreceding, -1))
+    before = F.col("days_before") + F.coalesce(F.sum("asked").over(same_day), F.lit(0))
+    left = F.coalesce("stock", F.lit(0)) - F.col("before")
+    given = (lines.join(days, ["product_id", "day"]).join(stock, "product_id", "left").withColumn("before", before)
+             .withColumn("allocated", F.greatest(F.least("asked", left), F.lit(0)).cast("int"))
+             .withColumn("missing", (F.col("asked") - F.col("allocated")).cast("int")))
+    return given.select("orderId", "item_index", "product_id", "units", "allocated", "missing",
+                        (F.max("missing").over(Window.partitionBy("orderId")) == 0).alias("complete"))
+
+
 def order_profile(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Per order with lines: template weight x units, and any chemical product."""
     t = templates.select(F.col("id").alias("product_tmpl_id"), "weight", "x_chemical")

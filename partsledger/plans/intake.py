@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsledger.operators import intake
+from partsledger.operators import intake, reconciliation
 from partsledger.session import checkpoint_root, materialize
 from partsledger.sources.erp import load_tables
 
@@ -79,6 +79,14 @@ def stock_shortfall(spark: SparkSession, source: str) -> DataFrame:
     return _run(spark, source).shortfall
 
 
+def stock_allocation(spark: SparkSession, source: str) -> DataFrame:
+    return intake.stock_allocation(_run(spark, source), load_tables(spark, source).stock_quant)
+
+
+def feed_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return reconciliation.feed_reconciliation(load_tables(spark, source))
+
+
 def order_profile(spark: SparkSession, source: str) -> DataFrame:
     return _run(spark, source).profile
 
