@@ -38,8 +38,10 @@ def put(documents: DataFrame, path: str, key: Sequence[str], column: str = "docu
     """Adds the JSON texts in ``column`` that the outbox at ``path`` has not had yet for their ``key``. NULL texts are
     left out."""
     spark, run = documents.sparkSession, uuid.uuid4().hex
-    new = (documents.select(F.sha2(F.to_json(F.struct(*key, column)), 256).alias("key"), F.col(column).alias("document"), F.lit(run).alias("run"))
-           .where("document is not null").dropDuplicates(["key"]).join(recorded(spark, path).select("key"), "key", "left_anti"))
+    key_digest = F.sha2(F.to_json(F.struct(*key, column)), 256)
+    asked = documents.select(key_digest.alias("key"), F.col(column).alias("document"), F.lit(run).alias("run"))
+    new = (asked.where("document is not null").dropDuplicates(["key"])
+           .join(recorded(spark, path).select("key"), "key", "left_anti"))
     new.write.parquet(f"{path}/record/{run}")
     for left in _runs(spark, f"{path}/record") - _runs(spark, f"{path}/requests"):
         rows = spark.read.schema(RECORD).parquet(f"{path}/record/{left}")
