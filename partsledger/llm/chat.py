@@ -1,10 +1,11 @@
 """Formatting conversations for training, in windows of a bounded number of tokens.
 
-Prefix sums of the turns' tokens choose the windows: with room for s new tokens in each, a turn from
-token a to token b belongs to window floor(a / s) + floor((b - 1) / s), so turns are never cut and no
-window holds more than s new tokens unless a single turn does. Every window begins with the
-conversation's system turn and repeats the last turns before it, up to a limit. The loss mask covers
-each assistant text once, in the window where it is new.
+Prefix sums of the turns' tokens choose the windows: a window is due every s tokens, s being the budget
+less the system turn and the history, and takes the turns that begin there. The last of them may run on
+into the room for history; a turn that runs on further gets a window of its own. So turns are never cut,
+and no window exceeds the budget unless a single turn does. Every window begins with the conversation's
+system turn and repeats the last turns before it, up to a limit and as far as the budget allows. The loss
+mask covers each assistant text once, in the window where it is new.
 
 Only built-in functions run. The template marks turns with control strings; inside texts a backslash
 after every ``<`` that a ``|`` follows keeps them apart, and is taken out again when reading back.
@@ -52,20 +53,24 @@ def training_windows(turns: DataFrame, budget: int = 1024, history: int = 256) -
               .withColumn("stop", F.sum("tokens").over(so_far) - F.col("first_tokens"))
               .withColumn("start", F.when(F.col("system"), -1).otherwise(F.col("stop") - F.col("tokens"))))
     room = F.greatest(budget - history - F.col("first_tokens"), F.lit(1))
+    spare = F.greatest(budget - F.col("first_tokens") - room, F.lit(0))
+    begins, ends = F.floor(F.col("start") / room), F.floor((F.col("stop") - 1) / room)
+    # Even slots hold the turns that begin there, odd ones between them a single turn that runs on too far.
     # The system turn joins the first window, which begins at token 0.
-    slot = F.when(F.col("system"), 0).otherwise(
-        F.floor(F.col("start") / room) + F.floor((F.col("stop") - 1) / room))
-    slots = placed.withColumn("slot", slot).withColumn(
-        "window", F.dense_rank().over(conversation.orderBy(F.greatest(F.col("slot"), F.lit(0)))))
+    slot = (F.when(F.col("system"), 0).when(F.col("stop") <= (begins + 1) * room + spare, 2 * begins)
+            .otherwise(begins + ends))
+    slots = placed.withColumn("slot", slot).withColumn("window", F.dense_rank().over(conversation.orderBy("slot")))
     windows = slots.withColumn("window_stop", F.max("stop").over(Window.partitionBy("conv_id", "window"))).withColumn(
-        "last", F.max("window").over(conversation))
-    repeats = ~F.col("system") & (F.col("window") < F.col("last")) & (F.col("start") >= F.col("window_stop") - history)
+        "next_stop", F.max("stop").over(conversation.orderBy("window").rangeBetween(1, 1)))
+    left = budget - F.col("first_tokens") - (F.col("next_stop") - F.col("window_stop"))
+    again = F.greatest(F.least(left, F.lit(history)), F.lit(0))
+    repeats = ~F.col("system") & F.col("next_stop").isNotNull() & (F.col("start") >= F.col("window_stop") - again)
 
     turn = F.struct("nth", "role", "text")
     place = lambda window, repeated: F.struct(window.alias("window"), F.lit(repeated).alias("repeated"))
-    own, again = place(F.col("window"), False), place(F.col("window") + 1, True)
+    here, next_one = place(F.col("window"), False), place(F.col("window") + 1, True)
     copies = windows.select("conv_id", "system", turn.alias("turn"),
-                            F.explode(F.when(repeats, F.array(own, again)).otherwise(F.array(own))).alias("at"))
+                            F.explode(F.when(repeats, F.array(here, next_one)).otherwise(F.array(here))).alias("at"))
     grouped = copies.groupBy("conv_id", F.col("at.window").alias("window")).agg(
         F.array_sort(F.collect_list("turn")).alias("turns"), F.count_if("at.repeated").alias("n_repeated"),
         F.max(F.when(F.col("system"), F.col("turn"))).alias("system"))
