@@ -1,12 +1,13 @@
 """Quality rules for documents, with cutoffs whose false rejections are bounded.
 
 Every text is measured; high shares of symbols, capitals, exclamation marks, repeated lines or
-repeated passages mark junk. Half of the labelled documents of each stratum (a language) proposes
+repeated passages mark junk. A quarter of the labelled documents of each stratum (a language) proposes
 cutoffs: for each strictness level, the value that only a small share of its good documents exceed.
-The other half is the holdout. Levels are tested there from the most lenient on, with the exact
-binomial probability of seeing so few good documents rejected if the true rate were above the
-allowed risk; testing stops at the first level that fails, and the error allowance is divided among
-the strata. So with probability ``confidence`` no stratum loses more than ``risk`` of its good
+The two most lenient levels take the largest value of any stratum instead, so that a small stratum's
+few documents don't set them too low. The other three quarters are the holdout. Levels are tested
+there from the most lenient on, with the exact binomial probability of seeing so few good documents
+rejected if the true rate were above the allowed risk; testing stops at the first level that fails,
+and the error allowance is divided among the strata. So with probability ``confidence`` no stratum loses more than ``risk`` of its good
 documents to the rules. Of the proven levels, the one that best separates the holdout is used; a
 stratum without a proven level has no cutoffs.
 """
@@ -17,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsledger.llm.corpus import corpus_table
@@ -32,8 +33,10 @@ RULES = {
     "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
     "stutter_share": "n_stutters / greatest(n_words, 1)",
 }
-#: Share of good documents that a rule's cutoff may exceed, from lenient to strict.
-LEVELS = (0.0, 0.0005, 0.001, 0.002, 0.005)
+#: Share of good documents that may exceed a rule's cutoff, from lenient to strict.
+LEVELS = (0.0, 0.001, 0.002, 0.005)
+#: Levels before those: the largest cutoff of any stratum, times these factors.
+SHARED = (1.5, 1.0)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
           "n_exclamations", "n_stutters")
 BLANKS = " \t\n\v\f\r"
@@ -117,13 +120,18 @@ def proven_cutoffs(labelled: DataFrame, risk: float = 0.02, confidence: float =
     ``labelled`` has doc_id, stratum, good (boolean) and the rules' values; it is read twice. An
     empty table, or strata with few good documents, give no row.
     """
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    shares = [1 - level for level in LEVELS]
-    proposed = (labelled.where((half == 0) & F.col("good")).groupBy("stratum")
-                .agg(*(F.percentile_approx(rule, shares, 100_000).alias(rule) for rule in RULES))
-                .select("stratum", F.posexplode(F.arrays_zip(*RULES)).alias("level", "cutoffs")))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
+    own = (labelled.where((part == 0) & F.col("good")).groupBy("stratum")
+           .agg(*(F.percentile_approx(rule, [1 - level for level in LEVELS], 100_000).alias(rule) for rule in RULES)))
+    every_stratum = Window.partitionBy(F.lit(0))  # one row each
+    shared = own.select("stratum", *RULES, *(F.max(F.col(rule)[0]).over(every_stratum).alias(f"most_{rule}") for rule in RULES))
+    levels = F.concat(*(F.array(F.struct(*((F.col(f"most_{rule}") * factor).alias(rule) for rule in RULES)))
+                        for factor in SHARED), F.arrays_zip(*RULES))
+    # A stored table this small is broadcast, so no stratum's documents meet in one task.
+    proposed = materialize(shared.withColumn("levels", levels).select("stratum", F.posexplode("levels").alias("level", "cutoffs")),
+                           "proposed-cutoffs")
     fails = F.greatest(*(F.col(rule) > F.col(f"cutoffs.{rule}") for rule in RULES))
-    tested = materialize(labelled.where(half == 1).join(proposed, "stratum").groupBy("stratum", "level", "cutoffs").agg(
+    tested = materialize(labelled.where(part > 0).join(proposed, "stratum").groupBy("stratum", "level", "cutoffs").agg(
         F.count_if("good").alias("n_good"), F.count_if(F.col("good") & fails).alias("good_rejected"),
         F.count_if(~F.col("good")).alias("n_bad"), F.count_if(~F.col("good") & fails).alias("bad_rejected")), "cutoffs")
     allowance = (1 - confidence) / max(1, tested.select("stratum").distinct().count())

@@ -92,10 +92,10 @@ def links(distinct: DataFrame, crowd: int = 256) -> DataFrame:
     return pairs.unionByName(reached.join(common, "v").select("u", "v")).distinct()
 
 
-def near_duplicates(hashed: DataFrame) -> DataFrame:
-    """``hashed`` (doc_id, fp and any more; a stored table) with ``component_id``, the smallest id
-    that links reach from the row. Equal fingerprints are linked, zero ones too."""
-    distinct = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")), "fingerprints")
+def near_duplicates(hashed: DataFrame, name: Column | str = "doc_id") -> DataFrame:
+    """``hashed`` (fp and any more; a stored table) with ``component_id``, the smallest ``name`` that
+    links reach from the row. Equal fingerprints are linked, zero ones too."""
+    distinct = materialize(hashed.groupBy("fp").agg(F.min(name).alias("first")), "fingerprints")
     linked = connected_components(links(distinct)).withColumnRenamed("node", "fp").join(distinct, "fp")
     lowest = linked.groupBy("component").agg(F.min("first").alias("lowest"))
     groups = distinct.join(linked.join(lowest, "component").select("fp", "lowest"), "fp", "left").select(
@@ -119,11 +119,12 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("text")
     hashed = materialize(docs.select("doc_id", key.alias("text_key"), fingerprints("text").alias("fp")), "hashed")
-    grouped = near_duplicates(hashed).groupBy("component_id", "doc_id", "text_key").agg(F.count("*").alias("n"))
-    first = grouped.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    # Only rows that go or are repeated are listed; all others pass.
+    row = F.struct("doc_id", "text_key")
+    # Only rows that go or are repeated are listed; all others pass. Each row knows the first of its
+    # group, so the rows of a large group need not meet.
     marks = materialize(
-        grouped.join(first, "component_id").withColumn("stays", F.struct("doc_id", "text_key") == F.col("first"))
+        near_duplicates(hashed, row).withColumn("stays", row.eqNullSafe(F.col("component_id")))
+        .groupBy("doc_id", "text_key", "stays").agg(F.count("*").alias("n"))
         .where("not stays or n > 1").select(F.col("doc_id").alias("marked_id"), "text_key", "stays"), "marked")
     same = docs["doc_id"].eqNullSafe(marks["marked_id"]) & (key == marks["text_key"])
     again = docs.join(marks.where("stays"), same).select(docs["*"])

@@ -41,6 +41,14 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_groups_without_ids_stay_apart(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(300)) for topic in ("sea", "hill", "town")]
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[0]), (None, texts[1]), (3, texts[2]), (4, texts[2])],
+                                 "doc_id long, text string")
+    kept = simhash.one_of_each_group(docs).collect()
+    assert sorted(r.text for r in kept) == sorted(texts) and [r.doc_id for r in kept if r.text == texts[2]] == [3]
+
+
 def test_measures_by_hand():
     text = "a b c d e f g h\na b c d e f g h\n\n# é!\n \n "
     assert quality.measure(text) == (18, 19, 1, 1, 16, 3, 0, 1, 0)
@@ -69,6 +77,21 @@ def test_rules_reject_junk_and_spare_strata_without_proof(spark):
     assert quality.good_documents(docs, labels.limit(0)).count() == 2050
 
 
+def test_small_strata_get_cutoffs_too(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, stratum, bool(good), *(float(x) for x in rng.beta(2, 60, len(quality.RULES)) + (0 if good else 0.5)))
+            for start, n, stratum in ((0, 3000, "en"), (10_000, 330, "fr"), (20_000, 60, "nl"))
+            for i in range(start, start + n) for good in [i % 10]]
+    schema = "doc_id long, stratum string, good boolean, " + ", ".join(f"{rule} double" for rule in quality.RULES)
+    labelled = spark.createDataFrame(rows, schema)
+    cutoffs = {r.stratum: r for r in quality.proven_cutoffs(labelled).collect()}
+    assert set(cutoffs) == {"en", "fr"}  # no cutoff can be proven on 60 documents
+    for stratum, got in cutoffs.items():
+        fails = {good: np.mean([any(v > got[rule] for rule, v in zip(quality.RULES, r[3:])) for r in rows
+                                if r[1] == stratum and r[2] == good]) for good in (True, False)}
+        assert fails[True] <= 0.02 and fails[False] == 1
+
+
 def test_neighbours_agree_with_brute_force_and_leave_out_odd_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(300, 16)).astype("float32")
