@@ -138,16 +138,19 @@ def pending_lines(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFram
     return lines.join(pending, "order_id")
 
 
-def with_commission(lines: DataFrame, listings: DataFrame, job: str) -> DataFrame:
-    """Adds keep, net (price_total x keep) and fba_fee to pending lines."""
+def with_commission(lines: DataFrame, listings: DataFrame, *jobs: str) -> DataFrame:
+    """Adds keep, net (price_total x keep) and fba_fee to pending lines, by the rates of the first job; each
+    further job adds its own net as ``net_<job>``."""
     fees = listing_fees(listings)
     joined = lines.join(fees, "x_order_sku", "left")
-    keep = keep_expr(job, F.col("marketplace"), F.col("amazon_fee"), F.col("walmart_fee"), F.col("is_delivery"))
+    keep, *others = [keep_expr(job, F.col("marketplace"), F.col("amazon_fee"), F.col("walmart_fee"), F.col("is_delivery"))
+                     for job in jobs]
     lookup = {"amazon_fee", "walmart_fee", "amazon_fba_fee", "amazon_listed"}
+    net = lambda share: (F.col("price_total") * share).cast("decimal(28,8)")
     return joined.select(
-        *[c for c in joined.columns if c not in lookup], keep.alias("keep"),
-        (F.col("price_total") * keep).cast("decimal(28,8)").alias("net"),
-        fba_fee_expr(F.col("marketplace"), F.col("amazon_fba_fee")).alias("fba_fee"))
+        *[c for c in joined.columns if c not in lookup], keep.alias("keep"), net(keep).alias("net"),
+        fba_fee_expr(F.col("marketplace"), F.col("amazon_fba_fee")).alias("fba_fee"),
+        *(net(share).alias(f"net_{job}") for job, share in zip(jobs[1:], others)))
 
 
 def line_commission(tables: ErpTables, job: str) -> DataFrame:
@@ -214,8 +217,9 @@ def _trunc_qty(qty: Column) -> Column:
 
 
 def warehouse_costed_lines(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
-    """Pending lines with commission, FBA fee, SKU case quantity and stock unit cost."""
-    lines = with_commission(pending_lines(tables, denylist), tables.x_marketplace_sku, "warehouse")
+    """Pending lines with commission, FBA fee, SKU case quantity and stock unit cost, and the net revenue that the
+    dropship job would see."""
+    lines = with_commission(pending_lines(tables, denylist), tables.x_marketplace_sku, "warehouse", "dropship")
     costs = stock_unit_cost(tables.product_template, tables.stock_move, tables.purchase_order_line)
     variant_cost = variant_templates(tables.product_template).join(costs, "product_tmpl_id", "left") \
         .select("product_id", "product_tmpl_id", "unit_cost")
@@ -224,9 +228,9 @@ def warehouse_costed_lines(tables: ErpTables, denylist: tuple[int, ...] = ()) ->
     return parsed.select(*costed.columns, F.col("sku_case_qty").alias("case_qty"), F.col("sku_valid"))
 
 
-def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
-    """One row per pending order with everything the warehouse margin needs,
-    from a single pass over its lines.
+def _order_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
+    """One row per pending order with everything the warehouse and the dropship
+    margin need, from a single pass over its lines.
 
     Lines are first aggregated per (order, FBA fee), then per order. The
     Canadian FBA charge rounds each line's fee at the order's first-line
@@ -246,6 +250,7 @@ def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Dat
     goods_line = not_true(F.col("is_delivery"))
     charge = F.when(mk.isin(list(rules.EBAY_MARKETPLACES)), _dec(rules.EBAY_LINE_CHARGE, 4, 2)).otherwise(_dec(0, 4, 2))
     line_value = F.col("net") - F.col("unit_cost") * F.col("product_uom_qty") - charge
+    vendor_value = F.col("net_dropship") - F.col("x_unit_cost_stock") * F.col("product_uom_qty") - charge
     us_term = F.when(fee == 0, F.lit(0)).otherwise(
         F.round(F.try_divide(fee * _trunc_qty(F.col("product_uom_qty")), F.col("case_qty")), 2))
     first = F.struct(F.col("line_id"), F.col("product_uom_qty").alias("q"), F.col("case_qty").alias("c"))
@@ -256,6 +261,9 @@ def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Dat
         F.sum(F.when(delivery_line, amount)).alias("delivery"),
         F.bool_or(goods_line & line_value.isNull()).alias("goods_unknown"),
         F.sum(F.when(goods_line, line_value)).alias("goods"),
+        F.bool_or(goods_line & vendor_value.isNull()).alias("vendor_goods_unknown"),
+        F.sum(F.when(goods_line, vendor_value)).alias("vendor_goods"),
+        F.bool_or(goods_line & F.col("x_unit_cost_stock").isNull()).alias("no_line_cost"),
         F.sum(F.when(F.col("is_delivery") == F.lit(False), F.col("price_total"))).alias("gross"),
         F.sum(us_term).alias("us_fba"),
         F.count("*").alias("n"),
@@ -268,6 +276,8 @@ def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Dat
         F.bool_or("not_warehouse").alias("not_warehouse"), F.bool_or("is_dropship").alias("is_dropship"),
         F.bool_or("bad_parse").alias("bad_parse"), F.sum("delivery").alias("delivery"),
         F.bool_or("goods_unknown").alias("goods_unknown"), F.sum("goods").alias("goods"),
+        F.bool_or("vendor_goods_unknown").alias("vendor_goods_unknown"), F.sum("vendor_goods").alias("vendor_goods"),
+        F.bool_or("no_line_cost").alias("no_line_cost"),
         F.sum("gross").alias("gross"), F.sum("us_fba").alias("us_fba"),
         F.bool_or(F.col("fba_fee") == 0).alias("zero_fee"),
         F.min_by("first", F.col("first.line_id")).alias("first"),
@@ -283,16 +293,18 @@ def _warehouse_summary(tables: ErpTables, denylist: tuple[int, ...] = ()) -> Dat
         lambda acc, x: acc + (F.round(F.try_divide(x["fba_fee"] * factor * q1, c1), 2) * x["n"]).cast("decimal(38,2)"))
     return summary.select(
         "order_id", "not_warehouse", "is_dropship", "marketplace", "paid", "date_order", "zero_fee", "no_product",
-        "no_unit_cost", "bad_case", "us_fba", "first",
+        "no_unit_cost", "bad_case", "us_fba", "first", "no_line_cost",
         F.col("gross").alias("gross_raw"),
         F.when(~F.col("bad_parse"), F.coalesce(F.col("delivery"), F.lit(0))).cast("decimal(28,2)").alias("delivery"),
         (~F.col("bad_parse")).alias("parse_ok"),
         F.when(~F.col("goods_unknown"), F.coalesce(F.col("goods"), F.lit(0))).alias("goods"),
+        F.when(~F.col("vendor_goods_unknown"), F.coalesce(F.col("vendor_goods"), F.lit(0))).alias("vendor_goods"),
         F.when(F.col("marketplace").isin(list(rules.FBA_CA_MARKETPLACES)), ca_total).alias("ca_fba"),
     ).withColumn("gross", F.coalesce(F.col("gross_raw"), F.lit(0))).drop("gross_raw")
 
 
-def _warehouse_priced(summary: DataFrame) -> DataFrame:
+def _warehouse_price() -> tuple[Column, Column, Column]:
+    """Margin, note and quarantine reasons of a summarised order shipped from own stock."""
     mk, delivery, paid, goods = F.col("marketplace"), F.col("delivery"), F.col("paid"), F.col("goods")
     fba = mk.isin(list(rules.FBA_US_MARKETPLACES + rules.FBA_CA_MARKETPLACES))
     us = mk.isin(list(rules.FBA_US_MARKETPLACES))
@@ -312,55 +324,56 @@ def _warehouse_priced(summary: DataFrame) -> DataFrame:
         "no case quantity": fba & ~(F.coalesce(delivery, F.lit(0)) > 0) & no_case,
         OUT_OF_RANGE: too_wide(margin, MONEY),
     })
-    return summary.where(~F.col("not_warehouse")).select(
-        "order_id", "marketplace", "date_order", "gross", "paid",
-        margin.try_cast(MONEY).alias("margin"), note.alias("note"), reasons.alias("reasons"))
+    return margin, note, reasons
 
 
-def warehouse_results(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
-    """Every warehouse order with its margin, note, ratio and quarantine reasons."""
-    priced = _warehouse_priced(_warehouse_summary(tables, denylist))
-    return priced.withColumn("ratio", _ratio(F.col("margin"), F.col("gross"), F.col("paid")))
+def _dropship_price(goods: Column) -> tuple[Column, Column, Column]:
+    """Margin, note and quarantine reasons of a summarised order that vendors fulfil."""
+    delivery, paid = F.col("delivery"), F.col("paid")
+    margin = (F.when(delivery > 0, F.round(goods - delivery, 2) + paid)
+              .otherwise(F.round(goods, 2) + paid))
+    reasons = reasons_of({"estimated cost unparsable": ~F.col("parse_ok"), "no line cost": F.col("no_line_cost"),
+                          OUT_OF_RANGE: too_wide(margin, MONEY)})
+    return margin, F.lit(None).cast("string"), reasons
+
+
+def _priced(summary: DataFrame, job: Column, price: tuple[Column, Column, Column]) -> DataFrame:
+    margin, note, reasons = price
+    return (summary.select("order_id", job.alias("job"), "marketplace", "date_order", "gross", "paid",
+                           margin.try_cast(MONEY).alias("margin"), note.alias("note"), reasons.alias("reasons"))
+            .select("order_id", "job", "marketplace", "date_order", "margin", "note",
+                    _ratio(F.col("margin"), F.col("gross"), F.col("paid")).alias("ratio"), "reasons"))
 
 
 def warehouse_margin(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
     """Margin, note and ratio of warehouse orders that can be priced."""
-    return (warehouse_results(tables, denylist).where(F.size("reasons") == 0)
+    summary = _order_summary(tables, denylist).where(~F.col("not_warehouse"))
+    return (_priced(summary, F.lit("warehouse"), _warehouse_price()).where(F.size("reasons") == 0)
             .select("order_id", "margin", "note", "ratio"))
 
 
-def dropship_results(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
-    """Every dropship order with its margin, ratio and quarantine reasons."""
+def dropship_margin(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
+    """Margin and ratio of dropship orders that can be priced; the note is always NULL. Stock costs and case
+    quantities play no part, so this job alone needs fewer joins than both together."""
     lines = with_commission(pending_lines(tables, denylist), tables.x_marketplace_sku, "dropship")
-    mk = F.col("marketplace")
     summary = lines.groupBy("order_id").agg(
         *_route_flags(lines), *_delivery_aggs(),
-        *_goods_aggs(mk, F.col("x_unit_cost_stock"), ebay_charge=True),
+        *_goods_aggs(F.col("marketplace"), F.col("x_unit_cost_stock"), ebay_charge=True),
         F.bool_or(not_true(F.col("is_delivery")) & F.col("x_unit_cost_stock").isNull()).alias("no_line_cost"))
-    delivery, paid, goods = F.col("delivery"), F.col("paid"), F.col("goods")
-    margin = (F.when(delivery > 0, F.round(goods - delivery, 2) + paid)
-              .otherwise(F.round(goods, 2) + paid))
-    reasons = reasons_of({"estimated cost unparsable": ~F.col("parse_ok"), "no line cost": F.col("no_line_cost"),
-                          OUT_OF_RANGE: too_wide(margin, MONEY)})
-    return (summary.where(F.col("is_dropship"))
-            .select("order_id", "marketplace", "date_order", "gross", "paid",
-                    margin.try_cast(MONEY).alias("margin"),
-                    F.lit(None).cast("string").alias("note"), reasons.alias("reasons"))
-            .withColumn("ratio", _ratio(F.col("margin"), F.col("gross"), F.col("paid"))))
-
-
-def dropship_margin(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
-    """Margin and ratio of dropship orders that can be priced; the note is always NULL."""
-    return (dropship_results(tables, denylist).where(F.size("reasons") == 0)
-            .select("order_id", "margin", "note", "ratio"))
+    return (_priced(summary.where("is_dropship"), F.lit("dropship"), _dropship_price(F.col("goods")))
+            .where(F.size("reasons") == 0).select("order_id", "margin", "note", "ratio"))
 
 
 def margin_results(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
     """Every order of the warehouse and dropship jobs: order_id, job, marketplace, date_order, margin, note, ratio
-    and the reasons why it cannot be priced, if any."""
-    columns = ["order_id", "job", "marketplace", "date_order", "margin", "note", "ratio", "reasons"]
-    return (warehouse_results(tables, denylist).withColumn("job", F.lit("warehouse")).select(columns).unionByName(
-        dropship_results(tables, denylist).withColumn("job", F.lit("dropship")).select(columns)))
+    and the reasons why it cannot be priced, if any.
+
+    No order belongs to both jobs, so one pass over the lines prices each by its own."""
+    summary = _order_summary(tables, denylist).where("is_dropship or not not_warehouse")
+    dropship = F.col("is_dropship")
+    price = [F.when(dropship, theirs).otherwise(own)
+             for theirs, own in zip(_dropship_price(F.col("vendor_goods")), _warehouse_price())]
+    return _priced(summary, F.when(dropship, F.lit("dropship")).otherwise(F.lit("warehouse")), tuple(price))
 
 
 def margin_quarantine(tables: ErpTables, denylist: tuple[int, ...] = ()) -> DataFrame:
@@ -376,8 +389,7 @@ def margin_audit(tables: ErpTables) -> DataFrame:
     """
     priced = tables.sale_order.where((F.col("state") == "done") & F.col("x_marginality").isNotNull())
     scope = tables.replace(sale_order=priced.withColumn("x_marginality", F.lit(None).cast("string")))
-    again = warehouse_margin(scope).select("order_id", F.lit("warehouse").alias("job"), "margin").unionByName(
-        dropship_margin(scope).select("order_id", F.lit("dropship").alias("job"), "margin"))
+    again = margin_results(scope).where(F.size("reasons") == 0).select("order_id", "job", "margin")
     stored = priced.select(F.col("id").alias("order_id"), F.split_part("x_marginality", F.lit(" "), F.lit(1))
                            .try_cast("decimal(18,2)").alias("stored"))
     return again.join(stored, "order_id").select(
